@@ -35,6 +35,24 @@ train AS (SELECT * FROM split WHERE split = 'train'),
 test AS (SELECT * FROM split WHERE split = 'test')
 """
 
+# DuckDB text of an equal-width histogram over a CTE ``vals(measure, value)``;
+# ``bins`` is filled in with str.format.
+HISTOGRAM_SQL = """,
+rng AS (
+  SELECT measure,
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END::DOUBLE AS lo,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END::DOUBLE AS hi
+  FROM vals WHERE value IS NOT NULL GROUP BY measure),
+bins AS (SELECT measure, lo, hi, b FROM rng, range(0, {bins}) t(b)),
+counted AS (
+  SELECT v.measure, least(floor((v.value - r.lo) * {bins} / (r.hi - r.lo)), {bins} - 1)::BIGINT AS b,
+         count(*) AS n
+  FROM vals v JOIN rng r USING (measure) WHERE v.value IS NOT NULL GROUP BY ALL)
+SELECT bins.measure, bins.b::INTEGER AS bin, lo + b * (hi - lo) / {bins} AS low,
+       lo + (b + 1) * (hi - lo) / {bins} AS high, coalesce(n, 0)::BIGINT AS count
+FROM bins LEFT JOIN counted USING (measure, b)
+"""
+
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(tables.invoice_lines(spark, data_dir))
