@@ -186,10 +186,11 @@ def recommend_from_rules(rules: DataFrame, histories: DataFrame, k: int = 10) ->
 
 
 def top_k_per_group(scored: DataFrame, group: str, k: int, score: str = "score",
-                    item: str = "item_id") -> DataFrame:
-    """The ``k`` best rows per group by score, ties by smaller item; ``rank``
-    from 1.  Spark plans the rank filter as a group limit applied before the
-    shuffle, so each group ships at most ``k`` rows per map task."""
-    w = Window.partitionBy(group).orderBy(F.desc(score), F.asc(item))
+                    item: str = "item_id", rank_by: str | None = None) -> DataFrame:
+    """The ``k`` best rows per group by score (or by ``rank_by``), ties by
+    smaller item; ``rank`` from 1.  Spark plans the rank filter as a group
+    limit applied before the shuffle, so each group ships at most ``k`` rows
+    per map task."""
+    w = Window.partitionBy(group).orderBy(F.desc(rank_by or score), F.asc(item))
     return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select(group, F.col("rank").cast("int").alias("rank"), item, score))
