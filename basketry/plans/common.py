@@ -54,6 +54,17 @@ FROM bins LEFT JOIN counted USING (measure, b)
 """
 
 
+# The same with the lines restricted to the 500 items of largest summed
+# quantity before the split, as the preparation job does.
+PREPARED_LINES_SQL = CLEAN_LINES_SQL.replace(
+    "cut AS (SELECT max(invoice_ts) - INTERVAL 1 MONTH AS cutoff FROM clean)",
+    "kept AS (SELECT * FROM clean WHERE item_id IN (\n"
+    "  SELECT item_id FROM clean GROUP BY item_id ORDER BY sum(quantity) DESC, item_id\n"
+    "  LIMIT 500)),\n"
+    "cut AS (SELECT max(invoice_ts) - INTERVAL 1 MONTH AS cutoff FROM kept)").replace(
+    "FROM clean, cut)", "FROM kept, cut)").replace("SELECT clean.*,", "SELECT kept.*,")
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(tables.invoice_lines(spark, data_dir))
 

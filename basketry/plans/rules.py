@@ -47,7 +47,7 @@ def baskets_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB text: train baskets over the 500 items on the most train lines.
-TRAIN_BASKETS_SQL = CLEAN_LINES_SQL + """,
+_TRAIN_BASKETS_BODY = """,
 top_lines AS (
   SELECT item_id FROM train GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 500),
 basket_pairs AS (
@@ -56,6 +56,7 @@ basket_pairs AS (
 baskets AS (SELECT invoice_id, list_sort(list(item_id)) AS items FROM basket_pairs
             GROUP BY invoice_id)
 """
+TRAIN_BASKETS_SQL = CLEAN_LINES_SQL + _TRAIN_BASKETS_BODY
 
 BASKETS_TOP_PRODUCTS_SQL = TRAIN_BASKETS_SQL + "SELECT * FROM baskets"
 
@@ -78,7 +79,7 @@ SELECT (SELECT count(DISTINCT item_id) FROM train) AS items_before,
 # DuckDB text: level-wise frequent itemsets at 1% support.  Each level keeps
 # (itemset, invoice) rows of frequent itemsets and extends them by a larger
 # item of the same invoice; a window count prunes infrequent candidates.
-ITEMSETS_SQL = TRAIN_BASKETS_SQL + """,
+_ITEMSETS_BODY = """,
 min_count AS (SELECT ((count(*) + 99) // 100)::BIGINT AS c, count(*)::DOUBLE AS n FROM baskets),
 tid AS MATERIALIZED (
   WITH RECURSIVE tid(items, invoice_id) AS (
@@ -97,6 +98,7 @@ itemsets AS (
   SELECT items, count(*)::BIGINT AS freq, count(*) / (SELECT n FROM min_count) AS support
   FROM tid GROUP BY items)
 """
+ITEMSETS_SQL = TRAIN_BASKETS_SQL + _ITEMSETS_BODY
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ SELECT len(items)::INTEGER AS size, count(*) AS itemsets FROM itemsets GROUP BY
 
 # DuckDB text: every split of every itemset of size >= 2, with its measures,
 # kept at lift >= 1.
-RULES_SQL = ITEMSETS_SQL + """,
+RULES_BODY = _TRAIN_BASKETS_BODY + _ITEMSETS_BODY + """,
 splits AS (
   SELECT items, freq, mask,
          list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
@@ -149,6 +151,7 @@ rules AS (
          (confidence + support / consequent_support) / 2 AS kulczynski
   FROM m WHERE lift >= 1.0)
 """
+RULES_SQL = CLEAN_LINES_SQL + RULES_BODY
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +217,7 @@ def recommend_for_basket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB text: rule scores per customer of ``owners(customer_id, owned)``.
-_RULE_SCORES_SQL = """,
+RULE_SCORES_SQL = """,
 strong AS (SELECT antecedent, consequent, lift * confidence AS w FROM rules
            WHERE confidence >= 0.2),
 fired AS (
@@ -233,7 +236,7 @@ ranked AS (
 RECOMMEND_FOR_BASKET_SQL = RULES_SQL + """,
 owners AS (SELECT customer_id, list(DISTINCT item_id) AS owned FROM train
            WHERE customer_id = 99001 GROUP BY customer_id)
-""" + _RULE_SCORES_SQL + "SELECT rank, item_id, score FROM ranked WHERE rank <= 10"
+""" + RULE_SCORES_SQL + "SELECT rank, item_id, score FROM ranked WHERE rank <= 10"
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,4 +250,4 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_RECOMMENDATIONS_SQL = RULES_SQL + """,
 owners AS (SELECT customer_id, list(DISTINCT item_id) AS owned FROM train
            WHERE customer_id IN (SELECT customer_id FROM test) GROUP BY customer_id)
-""" + _RULE_SCORES_SQL + "SELECT * FROM ranked WHERE rank <= 10"
+""" + RULE_SCORES_SQL + "SELECT * FROM ranked WHERE rank <= 10"
