@@ -173,3 +173,14 @@ SELECT s.split, coalesce(p.lines, 0)::BIGINT AS lines,
        (SELECT n FROM shared)::BIGINT AS shared_customers
 FROM sides s LEFT JOIN per_side p USING (split)
 """
+
+
+def ingest_sheet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows ingested into a new line table, then ingested again to show
+    that a repeated delivery changes nothing."""
+    from basketry.sources import sheets
+
+    table_dir = new_work_dir(spark, "sheet-lines")
+    rows = tables.sheet_rows(spark, data_dir)
+    sheets.ingest(spark, rows, table_dir)
+    return sheets.ingest(spark, rows, table_dir).lines
