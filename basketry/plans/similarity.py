@@ -171,3 +171,7 @@ ORDER BY round(score, 9) DESC, item_id LIMIT 5
 
 def embedding_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.embedding_quality(tables.item_vectors(spark, data_dir), 10, 5, 42)
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.approx_similar_items(tables.item_vectors(spark, data_dir), 10)
