@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +32,38 @@ def min_count_for(min_support: float, baskets: int) -> int:
 def frequent_itemsets(basket_table: DataFrame, min_support: float = 0.01,
                       num_partitions: int | None = None) -> DataFrame:
     """Every itemset in at least ``min_support`` of the baskets (compared
-    exactly), as ``(items sorted, freq, support)``."""
-    n = basket_table.count()
+    exactly), as ``(items sorted, freq, support)``.
+
+    The baskets are persisted for the count and the mining pass, and the
+    itemsets are checkpointed to the shared folder: MLlib's result is backed
+    by the mining RDD, and rule derivation reads it several times.
+    """
+    spark = basket_table.sparkSession
     schema = "items array<string>, freq bigint, support double"
+    items = basket_table.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    n = items.count()
     if n == 0:
-        return basket_table.sparkSession.createDataFrame([], schema)
+        items.unpersist()
+        return spark.createDataFrame([], schema)
     c = min_count_for(min_support, n)
     # FP-growth keeps counts >= ceil(minSupport * n); (c - 0.5) / n makes that c.
     fp = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(basket_table.select("items"))
-    return model.freqItemsets.select(
+    model = fp.fit(items)
+    found = model.freqItemsets.select(
         F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"),
         (F.col("freq") / F.lit(float(n))).alias("support"))
+    # persisted first, so writing the checkpoint does not mine a second time
+    found = found.persist(StorageLevel.MEMORY_AND_DISK)
+    if spark.sparkContext.getCheckpointDir() is not None:
+        saved = found.checkpoint(eager=True)
+        found.unpersist()
+        found = saved
+    else:
+        found.count()
+    items.unpersist()
+    return found
 
 
 def itemset_sizes(itemsets: DataFrame) -> DataFrame:

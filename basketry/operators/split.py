@@ -20,9 +20,15 @@ def temporal_split(lines: DataFrame, test_months: int = 1, cutoff=None) -> DataF
     """Lines with ``split`` ('train' before the cutoff, 'test' from it on) and ``cutoff``.
 
     ``cutoff`` may be a literal timestamp, so that a partitioned input is
-    pruned; by default it is derived from the data.
+    pruned, or a column such as :func:`temporal_cutoff` of another frame; by
+    default it is derived from ``lines``.
     """
-    cut = temporal_cutoff(lines, test_months) if cutoff is None else F.lit(cutoff)
+    if cutoff is None:
+        cut = temporal_cutoff(lines, test_months)
+    elif isinstance(cutoff, Column):
+        cut = cutoff
+    else:
+        cut = F.lit(cutoff)
     return (lines.withColumn("cutoff", cut)
             .withColumn("split", F.when(F.col("invoice_ts") < F.col("cutoff"), "train")
                         .otherwise("test")))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.cleaning import clean_lines
-from basketry.operators.split import temporal_split, train_test
+from basketry.operators.cleaning import clean_lines, purchase_filter
+from basketry.operators.split import temporal_cutoff, temporal_split, train_test
 from basketry.sources import tables
 
 # DuckDB text shared by the reference SQL of the queries: the typed line table,
@@ -70,7 +70,15 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temporal_split(clean(spark, data_dir), test_months=1)
+    """Clean lines split at one month before the last purchase.
+
+    Repeats share their invoice time, so the cutoff is taken from the
+    filtered lines before repeats are removed: a scan with a partial
+    aggregate instead of a second dedupe shuffle.
+    """
+    raw = tables.invoice_lines(spark, data_dir)
+    cutoff = temporal_cutoff(raw.filter(purchase_filter()), 1)
+    return temporal_split(clean_lines(raw), cutoff=cutoff)
 
 
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
