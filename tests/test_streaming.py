@@ -104,9 +104,10 @@ def test_ingest_parses_and_quarantines(spark):
     assert again.valid == 0 and again.skipped_files == 1 and again.lines.count() == 2
 
 
-def test_upsert_equals_recount_and_ignores_redelivery(spark):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_upsert_equals_recount_and_ignores_redelivery(spark, compact_every):
     everything = spark.createDataFrame([row for wave in WAVES for row in wave], INVOICE_LINES)
-    upserter = InteractionUpserter(spark, new_work_dir(spark, "upsert-test"))
+    upserter = InteractionUpserter(spark, new_work_dir(spark, "upsert-test"), compact_every)
     for i, wave in enumerate(WAVES):
         assert upserter.merge(spark.createDataFrame(wave, INVOICE_LINES), f"day{i}")
     assert not upserter.merge(spark.createDataFrame(WAVES[2], INVOICE_LINES), "day2")
