@@ -90,9 +90,17 @@ def association_rules(itemsets: DataFrame, min_lift: float | None = 1.0,
         F.col("freq").alias("_f"),
         F.expr("filter(items, (x, i) -> ((_mask >> i) & 1) = 1)").alias("antecedent"),
         F.expr("filter(items, (x, i) -> ((_mask >> i) & 1) = 0)").alias("consequent"))
-    lookup_a = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fa"))
-    lookup_c = itemsets.select(F.col("items").alias("consequent"), F.col("freq").alias("_fc"))
-    rules = splits.join(lookup_a, "antecedent").join(lookup_c, "consequent")
+    # joined on a 64-bit hash of the sorted side, with array equality as the
+    # exact check: cheaper to shuffle and compare than the arrays alone
+    lookup = itemsets.select(F.xxhash64("items").alias("_k"), "items", "freq")
+    la = lookup.select(F.col("_k").alias("_ka"), F.col("items").alias("_ia"),
+                       F.col("freq").alias("_fa"))
+    lc = lookup.select(F.col("_k").alias("_kc"), F.col("items").alias("_ic"),
+                       F.col("freq").alias("_fc"))
+    keyed = splits.withColumns({"_ka": F.xxhash64("antecedent"),
+                                "_kc": F.xxhash64("consequent")})
+    rules = (keyed.join(la, [keyed["_ka"] == la["_ka"], keyed["antecedent"] == la["_ia"]])
+             .join(lc, [keyed["_kc"] == lc["_kc"], keyed["consequent"] == lc["_ic"]]))
     n = n_baskets
     s = F.col("_f") / n
     a = F.col("_fa") / n
