@@ -136,7 +136,18 @@ owners AS (SELECT customer_id, list(DISTINCT item_id) AS owned FROM train
 
 
 def run_factorization_job(spark: SparkSession, prep: Prepared, out_dir: str, n: int = 20,
-                          rank: int = 50, passes: int = 20, seed: int = 42) -> DataFrame:
+                          rank: int = 50, passes: int = 20, seed: int = 42,
+                          candidates: str = "unseen") -> DataFrame:
+    """Fit the factor model on train quantities and suggest ``n`` items per test
+    customer with train history.
+
+    ``candidates='unseen'`` ranks every train item the customer has not
+    bought.  ``'test_pairs'`` ranks only the customer's own test pairs, as a
+    held-out rating evaluation does; every listed item is then a hit, so its
+    precision is 1 by construction.
+    """
+    if candidates not in ("unseen", "test_pairs"):
+        raise ValueError(f"unknown candidates {candidates!r}")
     train_r = M.ratings(prep.train)
     factor_reg, bias_reg = M.choose_regularization(prep.train)
     users, items = M.train_factors(train_r, rank, passes, factor_reg, bias_reg, seed)
@@ -146,9 +157,13 @@ def run_factorization_job(spark: SparkSession, prep: Prepared, out_dir: str, n:
     items = spark.read.parquet(os.path.join(out_dir, "item_factors"))
     served = prep.test.select("customer_id").distinct().join(
         prep.train.select("customer_id").distinct(), "customer_id", "left_semi")
-    recs = M.recommend_unseen(served, prep.train.select("item_id"),
-                              prep.train.select("customer_id", "item_id"), users, items,
-                              M.Scale(train_r), n)
+    if candidates == "unseen":
+        recs = M.recommend_unseen(served, prep.train.select("item_id"),
+                                  prep.train.select("customer_id", "item_id"), users, items,
+                                  M.Scale(train_r), n)
+    else:
+        pairs = M.ratings(prep.test).join(served, "customer_id", "left_semi")
+        recs = M.top_n_predictions(M.predict(pairs, users, items, M.Scale(train_r)), n)
     recs.write.parquet(os.path.join(out_dir, "recommendations"))
     recs = spark.read.parquet(os.path.join(out_dir, "recommendations"))
     exports.write_metrics_csv(E.metrics_at_multiple_k(recs, _truth(prep), KS),

@@ -251,3 +251,22 @@ RULE_RECOMMENDATIONS_SQL = RULES_SQL + """,
 owners AS (SELECT customer_id, list(DISTINCT item_id) AS owned FROM train
            WHERE customer_id IN (SELECT customer_id FROM test) GROUP BY customer_id)
 """ + RULE_SCORES_SQL + "SELECT * FROM ranked WHERE rank <= 10"
+
+
+def export_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules with every measure written as CSV (sides as JSON arrays) and read back."""
+    import os
+
+    from basketry.session import new_work_dir
+    from basketry.sources import exports
+
+    path = os.path.join(new_work_dir(spark, "rules-export"), "rules")
+    exports.write_rules_csv(association_rules(spark, data_dir), path)
+    return exports.read_rules_csv(spark, path).select(
+        "antecedent", "consequent", "support", "confidence", "lift", "leverage", "conviction")
+
+
+EXPORT_RULES_SQL = RULES_SQL + """
+SELECT to_json(antecedent) AS antecedent, to_json(consequent) AS consequent, support,
+       confidence, lift, leverage, conviction FROM rules
+"""

@@ -93,3 +93,14 @@ def test_item2vec_job_checks(spark, sf001):
                     rng.integers(0, len(keys), size=(500, 2)) if i != j]
     assert np.mean(together) > np.mean(random_pairs)
     assert math.isfinite(np.mean(together))
+
+
+def test_test_pair_candidates_give_full_precision(spark, sf001):
+    from basketry.operators import evaluation as E
+    out = new_work_dir(spark, "mf-test-pairs")
+    prep = jobs.prepare(spark, tables.invoice_lines(spark, sf001), out + "/prepared", top_n=None)
+    recs = jobs.run_factorization_job(spark, prep, out, rank=5, passes=5,
+                                      candidates="test_pairs")
+    truth = prep.test.select("customer_id", "item_id").distinct()
+    rows = E.metrics_at_multiple_k(recs, truth).collect()
+    assert all(r.precision == pytest.approx(1.0) for r in rows if r.num_users > 0)
