@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import clean_lines, purchase_filter
 from basketry.operators.split import temporal_cutoff, temporal_split, train_test
@@ -85,18 +84,6 @@ def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return train_test(split_lines(spark, data_dir))
 
 
-def test_customers(test: DataFrame) -> DataFrame:
-    return test.select("customer_id").distinct()
-
-
 def histories(lines: DataFrame) -> DataFrame:
     """Distinct (customer, item) pairs."""
     return lines.select("customer_id", "item_id").distinct()
-
-
-def customer_with_most_lines(lines: DataFrame):
-    """The customer with the most lines, as a scalar column (ties: smaller id)."""
-    top = (lines.filter(F.col("customer_id").isNotNull())
-           .groupBy("customer_id").count()
-           .orderBy(F.desc("count"), "customer_id").limit(1))
-    return top.select("customer_id").scalar()

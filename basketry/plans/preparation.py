@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, interactions, products, split
 from basketry.plans.common import CLEAN_LINES_SQL, clean, split_lines
