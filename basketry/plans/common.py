@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import clean_lines, purchase_filter
-from basketry.operators.split import temporal_cutoff, temporal_split, train_test
+from basketry.operators.split import temporal_split, train_test
 from basketry.sources import tables
 
 # DuckDB text shared by the reference SQL of the queries: the typed line table,
@@ -71,12 +72,15 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines split at one month before the last purchase.
 
-    Repeats share their invoice time, so the cutoff is taken from the
-    filtered lines before repeats are removed: a scan with a partial
-    aggregate instead of a second dedupe shuffle.
+    The cutoff is computed first, as one value, from the filtered lines
+    (repeats share their invoice time, so no dedupe is needed for it).  As a
+    literal it lets Spark reuse the cleaning stage between the branches of a
+    query and prune time-partitioned input.
     """
     raw = tables.invoice_lines(spark, data_dir)
-    cutoff = temporal_cutoff(raw.filter(purchase_filter()), 1)
+    month_before = F.max("invoice_ts") - F.make_ym_interval(F.lit(0), F.lit(1))
+    value = raw.filter(purchase_filter()).agg(month_before.cast("string")).collect()[0][0]
+    cutoff = F.lit(value).cast("timestamp_ntz") if value is not None else None
     return temporal_split(clean_lines(raw), cutoff=cutoff)
 
 
