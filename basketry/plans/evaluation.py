@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, evaluation as E
-from basketry.plans.common import CLEAN_LINES_SQL, HISTOGRAM_SQL, clean, train_and_test
+from basketry.operators import cleaning, evaluation as E, popularity as P
+from basketry.plans.common import CLEAN_LINES_SQL, HISTOGRAM_SQL, clean, histories
+from basketry.plans.common import train_and_test
 from basketry.session import new_work_dir
 from basketry.sources import exports, tables
 
@@ -229,3 +230,54 @@ users AS (SELECT DISTINCT customer_id FROM lists ORDER BY customer_id LIMIT 100)
 SELECT customer_id AS UserID, rank AS Rank, item_id AS ItemID, score AS Score
 FROM lists WHERE customer_id IN (SELECT customer_id FROM users)
 """
+
+
+def popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test customer, the 20 items with the most train buyers that the
+    customer did not buy in train."""
+    train, test = train_and_test(spark, data_dir)
+    return P.popularity_recommendations(P.popular_items(train), histories(train),
+                                        test.select("customer_id"), 20)
+
+
+# DuckDB text: popularity lists by brute force, every test customer paired
+# with every ranked item and owned pairs removed.
+_POPULARITY_BODY = """
+pop AS (
+  SELECT item_id, count(DISTINCT customer_id) AS buyers,
+         row_number() OVER (ORDER BY count(DISTINCT customer_id) DESC, item_id) AS pop_rank
+  FROM train GROUP BY item_id),
+owned AS (SELECT DISTINCT customer_id, item_id FROM train),
+test_users AS (SELECT DISTINCT customer_id FROM test),
+unowned AS (
+  SELECT u.customer_id, p.item_id, p.buyers, p.pop_rank FROM test_users u, pop p
+  WHERE NOT EXISTS (SELECT 1 FROM owned o
+                    WHERE o.customer_id = u.customer_id AND o.item_id = p.item_id)),
+pop_lists AS (
+  SELECT customer_id,
+         row_number() OVER (PARTITION BY customer_id ORDER BY pop_rank)::INTEGER AS rank,
+         item_id, buyers::DOUBLE AS score
+  FROM unowned QUALIFY rank <= 20)"""
+
+POPULARITY_RECOMMENDATIONS_SQL = CLEAN_LINES_SQL + "," + _POPULARITY_BODY + \
+    "\nSELECT * FROM pop_lists"
+
+
+def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics at K = 1, 5, 10, 15, 20 and catalog coverage of the popularity
+    lists, in the layout of ``model_comparison`` so the two stack."""
+    train, test = train_and_test(spark, data_dir)
+    recs = P.popularity_recommendations(P.popular_items(train), histories(train),
+                                        test.select("customer_id"), 20)
+    truth = test.select("customer_id", "item_id").distinct()
+    cov = E.catalog_coverage(recs, tables.products(spark, data_dir)).select("coverage").scalar()
+    return (E.metrics_at_multiple_k(recs, truth)
+            .select(F.lit("popularity").alias("model"), "*", cov.alias("coverage")))
+
+
+POPULARITY_BASELINE_SQL = _PER_USER_SQL.format(ks=_KS, model="popularity").replace(
+    "lists AS (SELECT * FROM recommendation_lists WHERE model = 'popularity')",
+    _POPULARITY_BODY + ",\nlists AS (SELECT * FROM pop_lists)") + """
+SELECT 'popularity' AS model, mk.*,
+       100.0 * (SELECT count(DISTINCT item_id) FROM lists)
+         / nullif((SELECT count(*) FROM products), 0) AS coverage FROM mk"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.histogram import equal_width_histogram
 from basketry.operators import cleaning, evaluation, interactions, profile, rules, similarity
-from basketry.operators import split
+from basketry.operators import popularity, split
 from basketry.schema import INVOICE_LINES
 
 
@@ -228,3 +228,25 @@ def test_histogram_bins(spark):
     k = equal_width_histogram(vals.filter("measure = 'k'"), 30).orderBy("bin").collect()
     assert k[0].low == pytest.approx(19.5) and k[-1].high == pytest.approx(20.5)
     assert [r.bin for r in k if r["count"] == 1] == [15]
+
+
+def test_popularity_lists_skip_owned_items(spark):
+    # made-up purchases: items by buyers are A (4), B (3), C (2), D (1), E (1);
+    # customer 9 owns every item, customer 8 has no history, None is dropped
+    owned_rows = [(1, "A"), (2, "A"), (3, "A"), (4, "A"), (1, "B"), (2, "B"), (3, "B"),
+                  (1, "C"), (2, "C"), (1, "D"), (2, "E"), (2, "E")]
+    lines = spark.createDataFrame(owned_rows + [(None, "D")], "customer_id long, item_id string")
+    popular = popularity.popular_items(lines)
+    ranks = {r.item_id: (r.pop_rank, r.buyers) for r in popular.collect()}
+    assert ranks == {"A": (1, 4), "B": (2, 3), "C": (3, 2), "D": (4, 1), "E": (5, 1)}
+
+    owned = lines.union(spark.createDataFrame([(9, i) for i in "ABCDE"], lines.schema))
+    customers = spark.createDataFrame([(1,), (3,), (8,), (9,), (None,)], "customer_id long")
+    got = {}
+    for r in popularity.popularity_recommendations(popular, owned, customers, 3).collect():
+        got.setdefault(r.customer_id, []).append((r.rank, r.item_id))
+    assert {c: sorted(v) for c, v in got.items()} == {
+        1: [(1, "E")],
+        3: [(1, "C"), (2, "D"), (3, "E")],
+        8: [(1, "A"), (2, "B"), (3, "C")],
+    }
