@@ -236,7 +236,8 @@ def popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test customer, the 20 items with the most train buyers that the
     customer did not buy in train."""
     train, test = train_and_test(spark, data_dir)
-    return P.popularity_recommendations(P.popular_items(train), histories(train),
+    owned = histories(train)
+    return P.popularity_recommendations(P.popular_items(owned), owned,
                                         test.select("customer_id"), 20)
 
 
@@ -267,7 +268,8 @@ def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics at K = 1, 5, 10, 15, 20 and catalog coverage of the popularity
     lists, in the layout of ``model_comparison`` so the two stack."""
     train, test = train_and_test(spark, data_dir)
-    recs = P.popularity_recommendations(P.popular_items(train), histories(train),
+    owned = histories(train)
+    recs = P.popularity_recommendations(P.popular_items(owned), owned,
                                         test.select("customer_id"), 20)
     truth = test.select("customer_id", "item_id").distinct()
     cov = E.catalog_coverage(recs, tables.products(spark, data_dir)).select("coverage").scalar()
