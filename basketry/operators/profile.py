@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.frames import one_row, scalar
 from basketry.functions.histogram import equal_width_histogram
+from basketry.functions.quantiles import exact_quantiles
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
@@ -26,23 +27,35 @@ NUMERIC_COLUMNS = ["quantity", "unit_price", "customer_id"]
 
 def describe_columns(lines: DataFrame, columns=None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per
-    numeric column, ignoring nulls and NaN, in one aggregate."""
+    numeric column, ignoring nulls and NaN.
+
+    The moments come from one aggregate; the quartiles from
+    :func:`exact_quantiles`, which never holds a column's distinct values in
+    one task (an id column has as many as there are customers).
+    """
     columns = columns or NUMERIC_COLUMNS
+    spark = lines.sparkSession
+    values = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+              for c in columns}
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        v = F.when(~F.isnan(v), v)
+        v = values[c]
         aggs += [F.count(v).alias(f"count{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
                  F.max(v).alias(f"max{i}")]
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"count{i}").alias("count"),
                               F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                              F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                              F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                              F.col(f"max{i}").alias("max"))
+                              F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
                      for i, c in enumerate(columns)])
-    return lines.agg(*aggs).select(F.inline(rows))
+    moments = lines.agg(*aggs).select(F.inline(rows))
+    long = lines.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), values[c].alias("value")) for c in columns])))
+    found = exact_quantiles(long, [0.25, 0.5, 0.75])
+    quartiles = spark.createDataFrame(
+        [(c, *found.get(c, [None, None, None])) for c in columns],
+        "column string, q25 double, q50 double, q75 double")
+    return moments.join(F.broadcast(quartiles), "column").select(
+        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def dataset_overview(clean: DataFrame) -> DataFrame:
