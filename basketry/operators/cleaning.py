@@ -55,12 +55,15 @@ def drop_repeats(lines: DataFrame) -> DataFrame:
     Written as a hash aggregate over the content columns, so the map side
     collapses repeats before the shuffle.  The content key is close to unique
     per line, so a hot customer or item does not concentrate the shuffle.
+    ``line_no`` is the row id, so the kept ``loaded_at`` is the one of the
+    smallest ``line_no``; both buffers are fixed-width, which keeps Spark on
+    the hash aggregate (a struct minimum would force a sort of every line).
     """
     cols = lines.columns
     firsts = (lines.groupBy(*LINE_CONTENT)
-              .agg(F.min(F.struct("line_no", "loaded_at")).alias("_first")))
-    return firsts.select(*[F.col(f"_first.{c}").alias(c) if c in ("line_no", "loaded_at")
-                           else F.col(c) for c in cols])
+              .agg(F.min("line_no").alias("line_no"),
+                   F.min_by("loaded_at", "line_no").alias("loaded_at")))
+    return firsts.select(*cols)
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
