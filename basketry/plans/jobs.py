@@ -183,7 +183,7 @@ def factorization_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_item2vec_job(spark: SparkSession, prep: Prepared, out_dir: str, n: int = 20,
                      vector_size: int = 100, window: int = 5, min_count: int = 5,
                      epochs: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    seqs = I.item_sequences(prep.train)
+    seqs = I.training_sentences(prep.train)
     vectors = I.train_item2vec(seqs, vector_size, window, min_count, epochs, seed)
     exports.save_item_vectors(vectors, os.path.join(out_dir, "item_vectors"))
     vectors = exports.load_item_vectors(spark, os.path.join(out_dir, "item_vectors"))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.functions.histogram import equal_width_histogram
-from basketry.operators import cleaning, evaluation, interactions, profile, rules, similarity
+from basketry.operators import cleaning, evaluation, interactions, item2vec, profile, rules
+from basketry.operators import similarity
 from basketry.operators import popularity, split
 from basketry.schema import INVOICE_LINES
 
@@ -250,3 +251,20 @@ def test_popularity_lists_skip_owned_items(spark):
         3: [(1, "C"), (2, "D"), (3, "E")],
         8: [(1, "A"), (2, "B"), (3, "C")],
     }
+
+
+def test_long_invoices_are_cut_into_ordered_pieces(spark):
+    # made-up lines: invoice L has 7 lines (10..16) in shuffled row order, S has 2 lines
+    # either side of a piece boundary, and one line has no invoice
+    rows = [(14, "L", "e"), (10, "L", "a"), (16, "L", "g"), (11, "L", "b"), (13, "L", "d"),
+            (12, "L", "c"), (15, "L", "f"), (2, "S", "x"), (3, "S", "y"), (4, None, "z")]
+    lines = spark.createDataFrame(rows, "line_no long, invoice_id string, item_id string")
+    got = sorted((r.invoice_id, r.piece, r.items)
+                 for r in item2vec.training_sentences(lines, max_len=3).collect())
+    assert got == [("L", 3, ["a", "b"]), ("L", 4, ["c", "d", "e"]), ("L", 5, ["f", "g"]),
+                   ("S", 0, ["x", "y"])]
+    whole = {r.invoice_id: r.items for r in item2vec.item_sequences(lines).collect()}
+    joined = {}
+    for invoice, _, items in got:
+        joined.setdefault(invoice, []).extend(items)
+    assert joined == whole
