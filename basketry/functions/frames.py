@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -13,3 +14,15 @@ def one_row(spark: SparkSession, **values: Column) -> DataFrame:
 def scalar(df: DataFrame, column: str) -> Column:
     """The single value of ``column`` in the one-row frame ``df``, as a column."""
     return df.select(column).scalar()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once for repeated use.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) it is written there
+    and read back, which also cuts its lineage, so a lost executor does not
+    replay the jobs that built it; otherwise it is persisted.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
