@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.histogram import equal_width_histogram
+from basketry.functions.quantiles import exact_quantiles
 
 
 def min_count_for(min_support: float, baskets: int) -> int:
@@ -178,6 +179,34 @@ def rule_summary(rules: DataFrame) -> DataFrame:
                      F.min("lift").alias("min_lift"), F.max("lift").alias("max_lift"))
 
 
+# Lower support edges of the bands of lift_by_support_band; band 0 lies below
+# the first edge and the last band is open above.
+SUPPORT_EDGES = (0.01, 0.02, 0.05, 0.1, 0.2)
+
+
+def lift_by_support_band(rules: DataFrame, edges=SUPPORT_EDGES) -> DataFrame:
+    """Per support band: rule count, exact median lift and greatest lift,
+    every band present, to see how rules thin out as the threshold rises.
+
+    The median comes from :func:`exact_quantiles`, so a band holding
+    millions of rules is not gathered in one task.
+    """
+    spark = rules.sparkSession
+    edges = sorted(float(e) for e in edges)
+    band = sum(F.when(F.col("support") >= e, 1).otherwise(0) for e in edges)
+    banded = rules.select(band.cast("int").alias("band"), "lift")
+    counted = {r["band"]: (r["rules"], r["max_lift"]) for r in banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("rules"), F.max("lift").alias("max_lift")).collect()}
+    medians = exact_quantiles(banded, [0.5], group="band", value="lift")
+    lows = [0.0] + edges
+    highs = edges + [None]
+    rows = [(i, lows[i], highs[i], int(counted.get(i, (0, None))[0]),
+             medians.get(i, [None])[0], counted.get(i, (0, None))[1])
+            for i in range(len(edges) + 1)]
+    return spark.createDataFrame(rows, "band int, support_low double, support_high double, "
+                                       "rules bigint, median_lift double, max_lift double")
+
+
 def rule_distributions(rules: DataFrame, bins: int = 50) -> DataFrame:
     values = rules.select(F.inline(F.array(
         F.struct(F.lit("lift").alias("measure"), F.col("lift").alias("value")),

@@ -198,6 +198,26 @@ SELECT count(*) AS rules, min(confidence) AS min_confidence, max(confidence) AS
 """
 
 
+def lift_by_support_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.lift_by_support_band(association_rules(spark, data_dir))
+
+
+LIFT_BY_SUPPORT_BAND_SQL = RULES_SQL + """,
+bands(band, support_low, support_high) AS (
+  VALUES (0, 0.0::DOUBLE, 0.01::DOUBLE), (1, 0.01, 0.02), (2, 0.02, 0.05), (3, 0.05, 0.1),
+         (4, 0.1, 0.2), (5, 0.2, NULL)),
+banded AS (
+  SELECT ((support >= 0.01::DOUBLE)::INTEGER + (support >= 0.02::DOUBLE)::INTEGER
+          + (support >= 0.05::DOUBLE)::INTEGER + (support >= 0.1::DOUBLE)::INTEGER
+          + (support >= 0.2::DOUBLE)::INTEGER) AS band, lift FROM rules),
+per_band AS (SELECT band, count(*) AS n, median(lift) AS median_lift, max(lift) AS max_lift
+             FROM banded GROUP BY band)
+SELECT bands.band::INTEGER AS band, support_low, support_high,
+       coalesce(n, 0)::BIGINT AS rules, median_lift, max_lift
+FROM bands LEFT JOIN per_band USING (band)
+"""
+
+
 def rule_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rule_distributions(association_rules(spark, data_dir), 50)
 
