@@ -55,13 +55,37 @@ def _distinct(features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys & ((1 << FEATURE_BITS) - 1), keys >> FEATURE_BITS
 
 
-def train(labelled: DataFrame, epochs: int = 4, alpha: float = 0.1, beta: float = 1.0,
-          l1: float = 0.5, l2: float = 1.0) -> ToxicityModel:
+def fit(texts: list[np.ndarray], labels: list[int], epochs: int = 8, alpha: float = 1.0, beta: float = 1.0,
+        l1: float = 4.0, l2: float = 0.1) -> ToxicityModel:
+    """Learn from the distinct features of some texts, one text at a time."""
+    z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
+    bias, bias_n = 0.0, 1.0
+
+    def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
+
+    order = np.random.default_rng(7)
+    for _ in range(epochs):
+        for i in order.permutation(len(texts)):
+            at = texts[i]
+            zi, ni = z[at], n[at]
+            weight = weights(zi, ni)
+            error = _sigmoid(bias + weight.sum()) - labels[i]
+            z[at] = zi + error - (np.sqrt(ni + error * error) - np.sqrt(ni)) / alpha * weight
+            n[at] = ni + error * error
+            bias_n += error * error
+            bias -= alpha * error / np.sqrt(bias_n)
+    weight = weights(z, n)
+    used = np.flatnonzero(weight)
+    return ToxicityModel(used.astype(np.int32), weight[used].astype(np.float32), float(bias))
+
+
+def train(labelled: DataFrame, **settings: float) -> ToxicityModel:
     """Fit the model to rows (id, text, label); the caller bounds their number.
 
     Texts are turned into features on the executors; the driver receives the
-    distinct features of the sampled rows and updates weights row by row.
-    Without rows the model is empty and scores every text 0.5.
+    distinct features of the sampled rows.  Without rows the model is empty and
+    scores every text 0.5.
     """
     def features(batch: pa.RecordBatch) -> list[pa.Array]:
         found, rows = _distinct(*_features(batch.column("text")))
@@ -71,24 +95,8 @@ def train(labelled: DataFrame, epochs: int = 4, alpha: float = 0.1, beta: float
 
     fields = T.StructType([T.StructField("features", T.BinaryType())])
     rows = add_columns(labelled, "text", fields, features).select("id", "label", "features").collect()
-    rows.sort(key=lambda r: r.id)
-    z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
-    bias, bias_n = 0.0, 1.0
-    order = np.random.default_rng(7)
-    for _ in range(epochs):
-        for i in order.permutation(len(rows)):
-            at = np.frombuffer(rows[i].features, dtype=np.int32)
-            zi, ni = z[at], n[at]
-            root = np.sqrt(ni)
-            weight = np.where(np.abs(zi) > l1, (np.sign(zi) * l1 - zi) / ((beta + root) / alpha + l2), 0.0)
-            error = _sigmoid(bias + weight.sum()) - rows[i].label
-            z[at] = zi + error - (np.sqrt(ni + error * error) - root) / alpha * weight
-            n[at] = ni + error * error
-            bias_n += error * error
-            bias -= alpha * error / np.sqrt(bias_n)
-    weight = np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
-    used = np.flatnonzero(weight)
-    return ToxicityModel(used.astype(np.int32), weight[used].astype(np.float32), float(bias))
+    rows.sort(key=lambda r: (r.id, r.features))
+    return fit([np.frombuffer(r.features, np.int32) for r in rows], [r.label for r in rows], **settings)
 
 
 def _sigmoid(x):
