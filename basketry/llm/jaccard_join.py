@@ -12,11 +12,11 @@ is verified on the whole sets.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +29,8 @@ from basketry.session import new_work_dir
 
 SPARE = 0.15
 COMMON_SHARE = 0.5
+PARITY_BITS = 512
+PIVOTS = 6
 MEETING_COST = 50.0
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,12 +121,31 @@ def signatures(shingles: np.ndarray, likeness: Likeness, band: int) -> np.ndarra
     return entries
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of some hash cells, whether the set has an odd number of shingles in it.
+
+    Cells in which two sets differ are fewer than the shingles in which they differ.
+    """
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, likeness: Likeness) -> Column:
+    """Whether sizes and parities of two sets leave room for enough common shingles."""
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    apart = reduce(lambda x, y: x + y, (
+        F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_BITS // 64)))
+    return ((100 * F.least(*sizes) >= likeness.percent * F.greatest(*sizes))
+            & (apart * (100 + likeness.percent) <= (100 - likeness.percent) * (sizes[0] + sizes[1])))
+
+
 def _index_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per document: the size and name of its set, and its entries in its own band and the next."""
     fields = T.StructType([
         T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()),
         T.StructField("own", T.ArrayType(T.LongType())), T.StructField("next", T.ArrayType(T.LongType())),
-        T.StructField("skip_own", T.IntegerType()), T.StructField("skip_next", T.IntegerType())])
+        T.StructField("skip_own", T.IntegerType()), T.StructField("skip_next", T.IntegerType()),
+        T.StructField("parity", T.ArrayType(T.LongType()))])
 
     def lists(parts: list[np.ndarray]) -> pa.Array:
         borders = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
@@ -138,7 +159,8 @@ def _index_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
                 lists([signatures(s, likeness, b) for s, b in zip(sets, bands)]),
                 lists([signatures(s, likeness, b + 1) for s, b in zip(sets, bands)]),
                 pa.array([allocate(likeness, b).skip for b in bands], pa.int32()),
-                pa.array([allocate(likeness, b + 1).skip for b in bands], pa.int32())]
+                pa.array([allocate(likeness, b + 1).skip for b in bands], pa.int32()),
+                lists([_parity(s) for s in sets])]
 
     rows = docs.select(column("doc_id").alias("doc_id"), column("text").alias("text"))
     return add_columns(rows, "text", fields, compute).drop("text")
@@ -233,9 +255,11 @@ def _whole_sets(docs: DataFrame, index: DataFrame, wanted: DataFrame, likeness:
             .dropDuplicates(["set"]).select("set", "shingles"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a")
+def _verified(pairs: DataFrame, traits: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; those whose traits rule it out move no sets."""
+    likely = (pairs.join(traits.alias("x"), F.col("a") == F.col("x.set")).join(traits.alias("y"), F.col("b") == F.col("y.set"))
+              .filter(_may_be_similar("x", "y", likeness)).select("a", "b"))
+    both = (likely.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b"))
 
     def compare(batches):
@@ -251,6 +275,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFram
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _still_apart(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows (entry, set, component) of entries under which sets of different groups meet."""
+    groups = components(links)
+    placed = entries.select("entry", "set").join(groups, F.col("set") == F.col("node"), "left").select(
+        "entry", "set", F.coalesce("component", "set").alias("component"))
+    mixed = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    return materialize(placed.join(mixed.select("entry"), "entry"))
+
+
 def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id): the size of each document's set and its group.
 
@@ -259,33 +292,39 @@ def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     always together, and a row without id has no group.  ``docs`` is read three
     times.
 
-    First every set meets the smallest and largest set under each of its
-    entries, which joins copies in few comparisons however many there are.  Then
-    every two sets under one entry that are still in different groups meet.
+    Copies must not all meet each other.  First every set meets the smallest and
+    the largest set under each of its entries, then, while it is in another group,
+    a few more; that joins nearly all groups however large they are.  Last, every
+    two sets under one entry that are still in different groups meet.
     """
     index = _stored(_index_rows(docs, likeness), "set-index")
     usable = index.filter("n_shingles > 0 and doc_id is not null")
     entries = materialize(_shared_entries(usable))
-    sets = _stored(_whole_sets(docs, usable, entries.select("set").distinct(), likeness), "whole-sets")
-    ends = entries.groupBy("entry").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low <> high")
-    first = entries.join(ends, "entry").select("set", F.explode(F.array("low", "high")).alias("other"))
-    first = first.filter("set <> other").select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
-    links = materialize(_verified(first.distinct(), sets, likeness))
-    groups = components(links)
+    wanted = entries.select("set").distinct()
+    sets = _stored(_whole_sets(docs, usable, wanted, likeness), "whole-sets")
+    traits = materialize(usable.select("set", F.col("n_shingles").alias("size"), "parity").join(wanted, "set")
+                         .dropDuplicates(["set"]))
 
-    sizes = usable.groupBy("set").agg(F.first("n_shingles").alias("size"))
-    placed = (entries.join(groups, entries["set"] == groups["node"], "left")
-              .select("entry", "set", F.coalesce("component", "set").alias("component")).join(sizes, "set"))
-    mixed = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    placed = materialize(placed.join(mixed.select("entry"), "entry"))
-    a, b = placed.alias("a"), placed.alias("b")
-    rest = a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.set") < F.col("b.set"))
-                  & (F.col("a.component") != F.col("b.component"))
-                  & (100 * F.least("a.size", "b.size") >= likeness.percent * F.greatest("a.size", "b.size")))
+    def verified(meetings: DataFrame) -> DataFrame:
+        pairs = meetings.select("set", F.explode("others").alias("other")).filter("set <> other").select(
+            F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
+        return _verified(pairs, traits, sets, likeness)
+
+    ends = entries.groupBy("entry").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low <> high")
+    links = materialize(verified(entries.join(ends, "entry").select("set", F.array("low", "high").alias("others"))))
+
+    apart = _still_apart(entries, links)
+    few = apart.groupBy("entry").agg(F.array(*[
+        F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(k))) for k in range(PIVOTS)]).alias("few"))
+    few = apart.join(few, "entry").select("set", F.transform(
+        F.filter("few", lambda x: x["component"] != F.col("component")), lambda x: x["set"]).alias("others"))
+    links = materialize(links.union(verified(few)))
+
+    apart = materialize(_still_apart(apart, links).join(traits, "set"))
+    rest = apart.alias("a").join(apart.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.set") < F.col("b.set"))
+                                 & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", likeness))
     rest = rest.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
-    more = materialize(_verified(rest, sets, likeness))
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    groups = components(links.union(_verified(rest, traits, sets, likeness)))
 
     grouped = index.join(groups, index["set"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set").alias("group"))
