@@ -31,6 +31,7 @@ SPARE = 0.15
 COMMON_SHARE = 0.5
 PARITY_BITS = 512
 PIVOTS = 6
+ENTRIES_A_SET = 8
 MEETING_COST = 50.0
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -167,26 +168,25 @@ def _index_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 class HashFilter:
-    """A bitmap of hashed values, of fixed size, that tells which rows can have a partner.
+    """A bitmap of hashed values, of at most 16 MB, that tells which rows can have a partner.
 
     It only saves moving rows: what passes is still joined exactly, and a filter
     that fills up lets everything pass.
     """
 
-    BITS = 27
-
-    def __init__(self, values: DataFrame, name: str) -> None:
-        place = F.shiftrightunsigned(F.col(name), 64 - self.BITS) + 1  # buckets count from 1
+    def __init__(self, values: DataFrame, name: str, expected: int) -> None:
+        self._size = min(27, max(16, (8 * expected).bit_length()))
+        place = F.shiftrightunsigned(F.col(name), 64 - self._size) + 1  # buckets count from 1
         parts = values.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-        bits = np.zeros((1 << self.BITS) // 8, dtype=np.uint8)
+        bits = np.zeros((1 << self._size) // 8, dtype=np.uint8)
         for part in parts:
             piece = np.frombuffer(part.bits, np.uint8)
             bits[(part.bucket - 1) * len(piece):][:len(piece)] = piece
         self._bits = values.sparkSession.sparkContext.broadcast(bits)
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        place = values.view(np.uint64) >> np.uint64(64 - self.BITS)
+        place = values.view(np.uint64) >> np.uint64(64 - self._size)
         return self._bits.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
@@ -205,10 +205,8 @@ def _shared_entries(index: DataFrame) -> DataFrame:
     """
     entries = index.select("set", F.explode(F.concat("own", "next")).alias("entry"))
     mark = F.hash("set", "entry")
-    shared = materialize(entries.groupBy("entry").agg(
-        F.count("*").alias("sets"), F.min(mark).alias("low"), F.max(mark).alias("high"))
-        .filter("low <> high").select("entry", "sets"))
-    may_meet = HashFilter(shared, "entry")
+    shared = entries.groupBy("entry").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).filter("low <> high")
+    may_meet = HashFilter(shared, "entry", ENTRIES_A_SET * index.count())
     schema = T.StructType([T.StructField("entry", T.LongType()), T.StructField("set", T.LongType()),
                            T.StructField("up", T.IntegerType()), T.StructField("skip", T.IntegerType())])
 
@@ -227,7 +225,10 @@ def _shared_entries(index: DataFrame) -> DataFrame:
 
     own = index.select("set", "own", "next", "skip_own", "skip_next").mapInArrow(meeting, schema).distinct()
     common_first = W.partitionBy("set", "up").orderBy(F.desc("sets"), "entry")
-    return (own.join(shared, "entry").withColumn("place", F.row_number().over(common_first))
+    # Of two similar sets, the larger one is in its own band, so entries of smaller ones only are not needed.
+    met = own.groupBy("entry").agg(F.count("*").alias("sets"), F.min("up").alias("up")).filter(
+        "sets > 1 and up = 0").drop("up")
+    return (own.join(met, "entry").withColumn("place", F.row_number().over(common_first))
             .filter("place > skip").select("entry", "set").distinct())
 
 
@@ -235,7 +236,7 @@ def _whole_sets(docs: DataFrame, index: DataFrame, wanted: DataFrame, likeness:
     """Rows (set, shingles) for the wanted sets, each from the document with the smallest id."""
     holders = index.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     holders = materialize(holders.join(wanted, "set").withColumn("id_hash", F.xxhash64("doc_id")))
-    may_hold = HashFilter(holders, "id_hash")
+    may_hold = HashFilter(holders, "id_hash", holders.count())
     schema = T.StructType([T.StructField("doc_id", index.schema["doc_id"].dataType), T.StructField("set", T.LongType()),
                            T.StructField("shingles", T.BinaryType())])
 
