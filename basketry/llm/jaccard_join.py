@@ -31,7 +31,7 @@ SPARE = 0.15
 COMMON_SHARE = 0.5
 PARITY_BITS = 512
 PIVOTS = 6
-ENTRIES_A_SET = 8
+ENTRIES_A_SET = 16
 MEETING_COST = 50.0
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,30 +141,50 @@ def _may_be_similar(a: str, b: str, likeness: Likeness) -> Column:
 
 
 def _index_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per document: the size and name of its set, and its entries in its own band and the next."""
-    fields = T.StructType([
-        T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()),
-        T.StructField("own", T.ArrayType(T.LongType())), T.StructField("next", T.ArrayType(T.LongType())),
-        T.StructField("skip_own", T.IntegerType()), T.StructField("skip_next", T.IntegerType()),
-        T.StructField("parity", T.ArrayType(T.LongType()))])
-
-    def lists(parts: list[np.ndarray]) -> pa.Array:
-        borders = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(parts).view(np.int64)))
+    """Per document: the size, name and parity of its set."""
+    fields = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()),
+                           T.StructField("parity", T.ArrayType(T.LongType()))])
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         sets = shingle_sets(batch.column("text"), likeness.words)
-        bands = [likeness.band(len(s)) if len(s) else 0 for s in sets]
-        return [pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array([_content(s) for s in sets], np.uint64).view(np.int64)),
-                lists([signatures(s, likeness, b) for s, b in zip(sets, bands)]),
-                lists([signatures(s, likeness, b + 1) for s, b in zip(sets, bands)]),
-                pa.array([allocate(likeness, b).skip for b in bands], pa.int32()),
-                pa.array([allocate(likeness, b + 1).skip for b in bands], pa.int32()),
-                lists([_parity(s) for s in sets])]
+        return [pa.array([len(s) for s in sets], pa.int64()), _names(sets),
+                pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))]
+
+    return add_columns(_texts(docs), "text", fields, compute).drop("text")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(column("doc_id").alias("doc_id"), column("text").alias("text"))
+
+
+def _names(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.array([_content(s) for s in sets], np.uint64).view(np.int64))
+
 
-    rows = docs.select(column("doc_id").alias("doc_id"), column("text").alias("text"))
-    return add_columns(rows, "text", fields, compute).drop("text")
+_ENTRY = T.StructType([T.StructField("entry", T.LongType()), T.StructField("set", T.LongType()),
+                       T.StructField("up", T.IntegerType()), T.StructField("skip", T.IntegerType())])
+
+
+def _entries(docs: DataFrame, likeness: Likeness, names: list[str], wanted: HashFilter | None = None) -> DataFrame:
+    """The index entries of all documents with an id, or the wanted ones: their set, how many it may leave out,
+    and whether they are for its own band (``up`` 0) or the next."""
+    def compute(batches):
+        for batch in batches:
+            for first, end in w.row_slices(w.texts(batch.column("text"))):
+                sets = [s for s in shingle_sets(batch.column("text").slice(first, end - first), likeness.words) if len(s)]
+                for up in (0, 1) if sets else ():
+                    bands = [likeness.band(len(s)) + up for s in sets]
+                    found = [signatures(s, likeness, band) for s, band in zip(sets, bands)]
+                    rows = np.repeat(np.arange(len(sets)), [len(f) for f in found])
+                    values = np.concatenate(found).view(np.int64)
+                    at = np.flatnonzero(wanted(values)) if wanted else slice(None)
+                    skip = np.array([allocate(likeness, band).skip for band in bands], np.int32)
+                    columns = {"entry": lambda: values[at], "set": lambda: _names(sets).to_numpy()[rows[at]],
+                               "up": lambda: np.full(len(values[at]), up, np.int32), "skip": lambda: skip[rows[at]]}
+                    yield pa.RecordBatch.from_pydict({n: pa.array(columns[n]()) for n in names})
+
+    schema = T.StructType([f for f in _ENTRY if f.name in names])
+    return _texts(docs).filter("doc_id is not null").select("text").mapInArrow(compute, schema)
 
 
 class HashFilter:
@@ -197,37 +217,18 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _shared_entries(index: DataFrame) -> DataFrame:
+def _shared_entries(docs: DataFrame, likeness: Likeness, documents: int) -> DataFrame:
     """Rows (entry, set) for entries that different sets have in common, without those a set may leave out.
 
     All sets order their entries by how common they are, so two similar sets,
     which have more entries in common than either leaves out, keep the rarest.
     """
-    entries = index.select("set", F.explode(F.concat("own", "next")).alias("entry"))
-    mark = F.hash("set", "entry")
-    shared = entries.groupBy("entry").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).filter("low <> high")
-    may_meet = HashFilter(shared, "entry", ENTRIES_A_SET * index.count())
-    schema = T.StructType([T.StructField("entry", T.LongType()), T.StructField("set", T.LongType()),
-                           T.StructField("up", T.IntegerType()), T.StructField("skip", T.IntegerType())])
-
-    def meeting(batches):
-        for batch in batches:
-            sets = batch.column("set").to_numpy()
-            for up, name in enumerate(("own", "next")):
-                lists = batch.column(name)
-                values = lists.flatten().to_numpy()
-                sizes = lists.value_lengths().to_numpy()
-                at = np.flatnonzero(may_meet(values))
-                rows = np.repeat(np.arange(len(sizes)), sizes)[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[at]), pa.array(sets[rows]), pa.array(np.full(len(at), up, np.int32)),
-                     pa.array(batch.column(f"skip_{name}").to_numpy()[rows])], schema.names)
-
-    own = index.select("set", "own", "next", "skip_own", "skip_next").mapInArrow(meeting, schema).distinct()
-    common_first = W.partitionBy("set", "up").orderBy(F.desc("sets"), "entry")
+    repeated = _entries(docs, likeness, ["entry"]).groupBy("entry").agg(F.count("*").alias("times")).filter("times > 1")
+    own = _entries(docs, likeness, _ENTRY.names, HashFilter(repeated, "entry", ENTRIES_A_SET * documents)).distinct()
     # Of two similar sets, the larger one is in its own band, so entries of smaller ones only are not needed.
     met = own.groupBy("entry").agg(F.count("*").alias("sets"), F.min("up").alias("up")).filter(
         "sets > 1 and up = 0").drop("up")
+    common_first = W.partitionBy("set", "up").orderBy(F.desc("sets"), "entry")
     return (own.join(met, "entry").withColumn("place", F.row_number().over(common_first))
             .filter("place > skip").select("entry", "set").distinct())
 
@@ -246,11 +247,9 @@ def _whole_sets(docs: DataFrame, index: DataFrame, wanted: DataFrame, likeness:
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         sets = shingle_sets(batch.column("text"), likeness.words)
-        return [pa.array(np.array([_content(s) for s in sets], np.uint64).view(np.int64)),
-                pa.array([s.tobytes() for s in sets], pa.binary())]
+        return [_names(sets), pa.array([s.tobytes() for s in sets], pa.binary())]
 
-    rows = docs.select(column("doc_id").alias("doc_id"), column("text").alias("text")).withColumn(
-        "id_hash", F.xxhash64("doc_id"))
+    rows = _texts(docs).withColumn("id_hash", F.xxhash64("doc_id"))
     rows = add_columns(rows.mapInArrow(keep, rows.schema), "text", T.StructType(schema.fields[1:]), cut)
     return (rows.select("doc_id", "set", "shingles").join(holders.select("doc_id", "set"), ["doc_id", "set"])
             .dropDuplicates(["set"]).select("set", "shingles"))
@@ -290,7 +289,7 @@ def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
     Groups are connected by similarity; ``component_id`` is the smallest id in
     one.  Null and empty texts have no shingles and are alone, equal texts are
-    always together, and a row without id has no group.  ``docs`` is read three
+    always together, and a row without id has no group.  ``docs`` is read four
     times.
 
     Copies must not all meet each other.  First every set meets the smallest and
@@ -300,7 +299,7 @@ def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """
     index = _stored(_index_rows(docs, likeness), "set-index")
     usable = index.filter("n_shingles > 0 and doc_id is not null")
-    entries = materialize(_shared_entries(usable))
+    entries = materialize(_shared_entries(docs, likeness, usable.count()))
     wanted = entries.select("set").distinct()
     sets = _stored(_whole_sets(docs, usable, wanted, likeness), "whole-sets")
     traits = materialize(usable.select("set", F.col("n_shingles").alias("size"), "parity").join(wanted, "set")
