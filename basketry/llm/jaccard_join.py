@@ -167,11 +167,14 @@ _ENTRY = T.StructType([T.StructField("entry", T.LongType()), T.StructField("set"
 
 def _entries(docs: DataFrame, likeness: Likeness, names: list[str], wanted: HashFilter | None = None) -> DataFrame:
     """The index entries of all documents with an id, or the wanted ones: their set, how many it may leave out,
-    and whether they are for its own band (``up`` 0) or the next."""
+    and whether they are for its own band (``up`` 0) or the next.  Equal sets count once in a partition."""
     def compute(batches):
+        seen = set()
         for batch in batches:
             for first, end in w.row_slices(w.texts(batch.column("text"))):
-                sets = [s for s in shingle_sets(batch.column("text").slice(first, end - first), likeness.words) if len(s)]
+                sets = {int(_content(s)): s for s in shingle_sets(
+                    batch.column("text").slice(first, end - first), likeness.words) if len(s)}
+                sets = [s for name, s in sets.items() if name not in seen and not seen.add(name)]
                 for up in (0, 1) if sets else ():
                     bands = [likeness.band(len(s)) + up for s in sets]
                     found = [signatures(s, likeness, band) for s, band in zip(sets, bands)]
@@ -224,12 +227,12 @@ def _shared_entries(docs: DataFrame, likeness: Likeness, documents: int) -> Data
     which have more entries in common than either leaves out, keep the rarest.
     """
     repeated = _entries(docs, likeness, ["entry"]).groupBy("entry").agg(F.count("*").alias("times")).filter("times > 1")
-    own = _entries(docs, likeness, _ENTRY.names, HashFilter(repeated, "entry", ENTRIES_A_SET * documents)).distinct()
+    own = _entries(docs, likeness, _ENTRY.names, HashFilter(repeated, "entry", ENTRIES_A_SET * documents))
     # Of two similar sets, the larger one is in its own band, so entries of smaller ones only are not needed.
-    met = own.groupBy("entry").agg(F.count("*").alias("sets"), F.min("up").alias("up")).filter(
-        "sets > 1 and up = 0").drop("up")
+    met = own.groupBy("entry").agg(F.count("*").alias("sets"), F.min("up").alias("lowest"), F.min("set").alias("a"),
+                                   F.max("set").alias("b")).filter("a <> b and lowest = 0").select("entry", "sets")
     common_first = W.partitionBy("set", "up").orderBy(F.desc("sets"), "entry")
-    return (own.join(met, "entry").withColumn("place", F.row_number().over(common_first))
+    return (own.join(met, "entry").distinct().withColumn("place", F.row_number().over(common_first))
             .filter("place > skip").select("entry", "set").distinct())
 
 

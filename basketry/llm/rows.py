@@ -26,16 +26,18 @@ def add_columns(docs: DataFrame, text: str, fields: T.StructType,
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in docs.schema.fields if f.name.lower() not in new]
-    names = [f.name for f in kept]
+    names, every = [f.name for f in kept], docs.columns
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(every))])  # names may hold dots
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.rename_columns(every)
             for first, end in row_slices(texts(batch.column(text))):
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n) for n in names] + compute(part), names + fields.names)
 
-    return docs.mapInArrow(run, T.StructType(kept + fields.fields))
+    return numbered.mapInArrow(run, T.StructType(kept + fields.fields))
 
 
 def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, usable: Column, limit: int,
