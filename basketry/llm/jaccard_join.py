@@ -171,7 +171,7 @@ def _entries(docs: DataFrame, likeness: Likeness, names: list[str], wanted: Hash
     def compute(batches):
         seen = set()
         for batch in batches:
-            for first, end in w.row_slices(w.texts(batch.column("text"))):
+            for first, end in w.row_slices(batch.column("text")):
                 sets = {int(_content(s)): s for s in shingle_sets(
                     batch.column("text").slice(first, end - first), likeness.words) if len(s)}
                 sets = [s for name, s in sets.items() if name not in seen and not seen.add(name)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.llm.words import row_slices, texts
+from basketry.llm.words import row_slices
 
 
 def column(name: str) -> Column:
@@ -19,7 +19,7 @@ def column(name: str) -> Column:
 
 def add_columns(docs: DataFrame, text: str, fields: T.StructType,
                 compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
-    """``docs`` with columns that ``compute`` makes from a few megabytes of rows at a time.
+    """``docs`` with columns that ``compute`` makes from about a megabyte of rows at a time.
 
     Columns of ``docs`` whose names clash with new ones are replaced.  Rows stay
     in their partitions, and one text is all that has to fit in memory.
@@ -32,7 +32,7 @@ def add_columns(docs: DataFrame, text: str, fields: T.StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.rename_columns(every)
-            for first, end in row_slices(texts(batch.column(text))):
+            for first, end in row_slices(batch.column(text)):
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n) for n in names] + compute(part), names + fields.names)

@@ -136,10 +136,10 @@ def permute(positions: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary):
-    """Ids of a few megabytes of texts at a time, with the id of each document and where it ends."""
+    """Ids of about a megabyte of texts at a time, with the id of each document and where it ends."""
     tokenizer = _tokenizer(vocabulary)
     for batch in batches:
-        for first, end in w.row_slices(w.texts(batch.column("text"))):
+        for first, end in w.row_slices(batch.column("text")):
             part = batch.slice(first, end - first)
             ids, rows, ends = tokenizer.encode(part.column("text"))
             yield ids, part.column("doc_id").take(pa.array(rows)).to_pylist(), ends

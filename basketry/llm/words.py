@@ -134,10 +134,12 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def row_slices(text: Texts, size: int = 4 * BLOCK_BYTES):
-    """Ranges of rows that hold about ``size`` bytes, or one longer text."""
-    row, rows = 0, len(text.offsets) - 1
-    while row < rows:
-        end = max(row + 1, int(np.searchsorted(text.offsets, text.offsets[row] + size, side="right")) - 1)
-        yield row, min(end, rows)
+def row_slices(column: pa.Array, size: int = BLOCK_BYTES):
+    """Ranges of rows whose texts hold about ``size`` bytes, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(ends):
+        before = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield row, end
         row = end
