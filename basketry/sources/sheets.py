@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
           "CustomerID", "Country"]
-# One spare field detects rows with too many fields.
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(len(FIELDS) + 1))
+# A closing mark is added to every row: it is the ninth field, and the last, when the row has eight.
+_END = "#"
+_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(len(FIELDS) + 2))
 # No field equals this text, so an empty field parses as '' and a missing one as null.
 _NO_NULL = "\u0000"
 
@@ -42,27 +43,27 @@ def parse_rows(rows: DataFrame) -> DataFrame:
     """
     data = (rows.dropDuplicates(["file_name", "row_no"])
             .filter((F.col("row_no") > 1) & (F.trim("raw") != "")))
-    parsed = data.withColumn("_f", F.from_csv("raw", _CSV_SCHEMA,
-                                              {"nullValue": _NO_NULL, "emptyValue": ""}))
-    f = [F.col(f"_f.f{i}") for i in range(len(FIELDS) + 1)]
+    parsed = data.withColumn("_f", F.from_csv(
+        F.concat("raw", F.lit("," + _END)), _CSV_SCHEMA, {"nullValue": _NO_NULL, "emptyValue": "", "escape": '"'}))
+    f = [F.col(f"_f.f{i}") for i in range(len(FIELDS) + 2)]
     qty, date_text, price, cust = f[3], f[4], f[5], f[6]
     ts = _parse_date(date_text)
-    reason = (F.when(f[7].isNull() | f[8].isNotNull(), "field_count")
-              .when(~F.coalesce(qty.rlike(r"^-?\d+$"), F.lit(False)), "quantity")
+    reason = (F.when(~F.coalesce(f[8] == _END, F.lit(False)) | f[9].isNotNull(), "field_count")
+              .when(~F.coalesce(qty.rlike(r"^-?\d+$"), F.lit(False)) | qty.try_cast("bigint").isNull(), "quantity")
               .when(ts.isNull(), "invoice_date")
               .when(~F.coalesce(price.rlike(r"^\d+(\.\d+)?$"), F.lit(False)), "unit_price")
-              .when(~((cust == "") | F.coalesce(cust.rlike(r"^\d+(\.0)?$"), F.lit(False))),
-                    "customer_id"))
-    desc = F.trim(f[2])
+              .when(~((cust == "") | F.coalesce(cust.rlike(r"^\d+(\.0)?$"), F.lit(False))
+                      & F.regexp_replace(cust, r"\.0$", "").try_cast("bigint").isNotNull()), "customer_id"))
+    desc = F.regexp_replace(f[2], r"^\s+|\s+$", "")
     return parsed.select(
         "file_name", "row_no", "raw", reason.alias("reason"),
         f[0].alias("invoice_id"), f[1].alias("item_id"),
         F.when(desc != "", desc).alias("description"),
-        F.when(reason.isNull(), qty.cast("bigint")).alias("quantity"),
+        F.when(reason.isNull(), qty.try_cast("bigint")).alias("quantity"),
         F.when(reason.isNull(), ts).alias("invoice_ts"),
         F.when(reason.isNull(), price.cast("double")).alias("unit_price"),
         F.when(reason.isNull() & (cust != ""),
-               F.regexp_replace(cust, r"\.0$", "").cast("bigint")).alias("customer_id"),
+               F.regexp_replace(cust, r"\.0$", "").try_cast("bigint")).alias("customer_id"),
         f[7].alias("country"))
 
 
@@ -83,16 +84,15 @@ class IngestResult:
 def ingest(spark: SparkSession, rows: DataFrame, table_dir: str) -> IngestResult:
     """Parse, quarantine and upsert export rows into the line table at ``table_dir``.
 
-    Files already present in the table (or its quarantine) are skipped; the
-    table is partitioned by file, and each file's partition is overwritten
-    whole, which upserts on ``(file_name, row_no)``.
+    Files that an earlier run finished are skipped: their names are written
+    last, so a run stopped between its writes is done again.  The table is
+    partitioned by file, and each file's partition is overwritten whole, which
+    upserts on ``(file_name, row_no)``.
     """
     lines_path = os.path.join(table_dir, "lines")
     quarantine_path = os.path.join(table_dir, "quarantine")
-    seen = _ingested_files(spark, lines_path, quarantine_path)
-    incoming = rows
-    if seen is not None:
-        incoming = rows.join(seen, "file_name", "left_anti")
+    finished_path = os.path.join(table_dir, "finished")
+    incoming = rows.join(_read(spark, finished_path, "file_name string"), "file_name", "left_anti")
     counts = incoming.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_distinct("file_name", "row_no").alias("distinct")).collect()[0]
     skipped = (rows.select("file_name").distinct().count()
@@ -105,10 +105,9 @@ def ingest(spark: SparkSession, rows: DataFrame, table_dir: str) -> IngestResult
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(path))
     n_valid, n_bad = valid.count(), bad.count()
+    incoming.select("file_name").distinct().write.mode("append").parquet(finished_path)
     parsed.unpersist()
-    return IngestResult(lines=_read_lines(spark, lines_path),
-                        quarantine=spark.read.parquet(quarantine_path) if n_bad or
-                        _exists(spark, quarantine_path) else bad,
+    return IngestResult(lines=_read(spark, lines_path, valid.schema), quarantine=_read(spark, quarantine_path, bad.schema),
                         valid=n_valid, invalid=n_bad,
                         repeated=int(counts["rows"]) - int(counts["distinct"]),
                         skipped_files=skipped)
@@ -120,14 +119,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _ingested_files(spark: SparkSession, *paths: str) -> DataFrame | None:
-    found = None
-    for path in paths:
-        if _exists(spark, path):
-            names = spark.read.parquet(path).select("file_name").distinct()
-            found = names if found is None else found.unionByName(names).distinct()
-    return found
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored table with its declared schema, so one without rows or files is read as well."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)

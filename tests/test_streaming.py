@@ -118,3 +118,30 @@ def test_upsert_equals_recount_and_ignores_redelivery(spark, compact_every):
     got = upserter.table()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert got.count() == want.count()
+
+
+def test_ingest_reads_quotes_and_counts_fields(spark, tmp_path):
+    # Made-up export rows.
+    good = ['1,A,"12"" PLATE, RED",2,1/2/2011 9:05,1.5,7.0,France', "1,B,\t MUG\\ ,1,1/2/2011 9:05,2,,"]
+    bad = ["1,C,CUP,1,1/2/2011 9:05,2,7,France,", "1,D,CUP,99999999999999999999,1/2/2011 9:05,2,7,France", "1,E,CUP,1"]
+
+    def rows(name, data):
+        return spark.createDataFrame([(name, i + 1, r) for i, r in enumerate(["header"] + data)],
+                                     "file_name string, row_no long, raw string")
+
+    mixed = sheets.ingest(spark, rows("m", good + bad), str(tmp_path / "mixed"))
+    assert {r.item_id: r.description for r in mixed.lines.collect()} == {"A": '12" PLATE, RED', "B": "MUG\\"}
+    assert {r.row_no: r.reason for r in mixed.quarantine.collect()} == {4: "field_count", 5: "quantity", 6: "field_count"}
+    for name, data, counts in (("valid", good, (2, 0)), ("invalid", bad, (0, 3))):
+        result = sheets.ingest(spark, rows(name, data), str(tmp_path / name))
+        assert (result.lines.count(), result.quarantine.count()) == counts
+
+
+def test_ingest_repeats_a_run_stopped_between_its_writes(spark, tmp_path):
+    rows = spark.createDataFrame([("f", 1, "header"), ("f", 2, "1,A,CUP,1,1/2/2011 9:05,2,7,France"), ("f", 3, "cut,off")],
+                                 "file_name string, row_no long, raw string")
+    valid = sheets.parse_rows(rows).filter("reason is null").select(*sheets.LINE_COLUMNS)
+    valid.write.partitionBy("file_name").parquet(str(tmp_path / "lines"))  # what a stopped run leaves
+    result = sheets.ingest(spark, rows, str(tmp_path))
+    assert (result.lines.count(), result.quarantine.count(), result.skipped_files) == (1, 1, 0)
+    assert sheets.ingest(spark, rows, str(tmp_path)).skipped_files == 1
