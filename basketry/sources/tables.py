@@ -28,18 +28,19 @@ def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = False) -> DataFrame:
     """Read one table of the folder with its declared schema.
 
-    With ``check`` the stored schema must match the declared one column for
-    column; otherwise the declared schema is applied as the read schema, so
+    With ``check`` the schema of every file must match the declared one column
+    for column; otherwise the declared schema is applied as the read schema, so
     Spark prunes columns and pushes filters into the parquet scan.
     """
     declared = S.TABLES[name]
     path = table_path(data_dir, name)
     if check:
-        stored = spark.read.parquet(path).schema
-        if not _same_fields(stored, declared):
-            raise SchemaMismatch(
-                f"{path}: stored schema {stored.simpleString()} differs from "
-                f"declared {declared.simpleString()}")
+        for file in spark.read.parquet(path).inputFiles():
+            stored = spark.read.parquet(file).schema
+            if not _same_fields(stored, declared):
+                raise SchemaMismatch(
+                    f"{file}: stored schema {stored.simpleString()} differs from "
+                    f"declared {declared.simpleString()}")
     return spark.read.schema(declared).parquet(path)
 
 

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.sources import tables
 from basketry.functions.histogram import equal_width_histogram
 from basketry.operators import cleaning, evaluation, interactions, item2vec, profile, rules
 from basketry.operators import similarity
@@ -253,18 +254,21 @@ def test_popularity_lists_skip_owned_items(spark):
     }
 
 
-def test_long_invoices_are_cut_into_ordered_pieces(spark):
-    # made-up lines: invoice L has 7 lines (10..16) in shuffled row order, S has 2 lines
-    # either side of a piece boundary, and one line has no invoice
-    rows = [(14, "L", "e"), (10, "L", "a"), (16, "L", "g"), (11, "L", "b"), (13, "L", "d"),
-            (12, "L", "c"), (15, "L", "f"), (2, "S", "x"), (3, "S", "y"), (4, None, "z")]
-    lines = spark.createDataFrame(rows, "line_no long, invoice_id string, item_id string")
-    got = sorted((r.invoice_id, r.piece, r.items)
-                 for r in item2vec.training_sentences(lines, max_len=3).collect())
-    assert got == [("L", 3, ["a", "b"]), ("L", 4, ["c", "d", "e"]), ("L", 5, ["f", "g"]),
-                   ("S", 0, ["x", "y"])]
-    whole = {r.invoice_id: r.items for r in item2vec.item_sequences(lines).collect()}
-    joined = {}
-    for invoice, _, items in got:
-        joined.setdefault(invoice, []).extend(items)
-    assert joined == whole
+def test_long_invoices_are_trained_whole(spark):
+    # made-up invoices: item b follows a only across the thousandth line of a long one
+    long = ["x"] * 995 + ["a"] * 5 + ["b"] * 5 + ["x"] * 995
+    sequences = spark.createDataFrame([("L", long), ("S", ["y"] * 6)], "invoice_id string, items array<string>")
+    vectors = {r.item_id: r.vector for r in item2vec.train_item2vec(
+        sequences, vector_size=8, epochs=1, num_partitions=1).collect()}
+    assert set(vectors) == {"a", "b", "x", "y"}
+    assert item2vec.TRAINING_PARTITIONS > 1
+
+
+def test_every_file_of_the_line_table_must_fit_the_schema(spark, tmp_path):
+    line = spark.createDataFrame([], INVOICE_LINES)
+    folder = str(tmp_path / "invoice_lines.parquet")
+    line.write.parquet(folder)
+    assert tables.read_table(spark, str(tmp_path), "invoice_lines", check=True).count() == 0
+    line.drop("country").write.mode("append").parquet(folder)
+    with pytest.raises(tables.SchemaMismatch):
+        tables.read_table(spark, str(tmp_path), "invoice_lines", check=True)
