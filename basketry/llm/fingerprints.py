@@ -58,13 +58,16 @@ def _from_text(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (np.ascontiguousarray(both[:, :cut]).view("<u8"), np.ascontiguousarray(both[:, cut:]).view("<u2"))
 
 
-def fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+def fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", **more: str) -> DataFrame:
     """``docs`` with the fingerprint of the whole text in column ``name``, as hexadecimal digits.
 
-    A null counts as an empty text, whose fingerprint is all zeros.
+    ``more`` names further fingerprints and the text columns they are of.  A null
+    counts as an empty text, whose fingerprint is all zeros.
     """
-    fields = T.StructType([T.StructField(name, T.StringType())])
-    return add_columns(docs, text, fields, lambda batch: [pa.array(_to_text(*_vectors(batch.column(text))))])
+    columns = {name: text} | more
+    fields = T.StructType([T.StructField(n, T.StringType()) for n in columns])
+    return add_columns(docs, text, fields, lambda batch: [
+        pa.array(_to_text(*_vectors(batch.column(c)))) for c in columns.values()])
 
 
 def insert(fingerprint: str, paragraphs: str) -> str:
@@ -79,20 +82,26 @@ def remove(fingerprint: str, paragraphs: str) -> str:
     return _to_text(a - c, b - d)[0]
 
 
-def likeness(docs: DataFrame, left: str, right: str, name: str) -> DataFrame:
-    """``docs`` with the estimated share (0 to 1) of phrases that two fingerprints have in common.
+def likeness(docs: DataFrame, left: str, **others: str) -> DataFrame:
+    """``docs`` with the estimated share (0 to 1) of phrases that fingerprints have in common with that in ``left``.
 
+    ``others`` names the new columns and the fingerprint columns compared.
     Equal fingerprints have likeness 1; a null fingerprint has likeness 0.
     """
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        a, b = batch.column(left).to_pylist(), batch.column(right).to_pylist()
-        out = np.zeros(len(a))
-        at = [i for i, (x, y) in enumerate(zip(a, b)) if x is not None and y is not None]
-        if at:
-            (sa, pa_), (sb, pb) = _from_text([a[i] for i in at]), _from_text([b[i] for i in at])
-            apart = ((pa_ - pb).view("<i2").astype(float) ** 2).sum(axis=1)
-            whole = (pa_.view("<i2").astype(float) ** 2).sum(axis=1) + (pb.view("<i2").astype(float) ** 2).sum(axis=1)
-            out[at] = np.where((sa == sb).all(axis=1), 1.0, np.clip(1 - apart / np.maximum(whole, 1), 0, 1))
-        return [pa.array(out)]
-
-    return add_columns(docs, left, T.StructType([T.StructField(name, T.DoubleType())]), compute)
+    fields = T.StructType([T.StructField(n, T.DoubleType()) for n in others])
+    return add_columns(docs, left, fields, lambda batch: [
+        pa.array(_likeness(batch.column(left).to_pylist(), batch.column(c).to_pylist())) for c in others.values()])
+
+
+def _likeness(a: list[str | None], b: list[str | None]) -> np.ndarray:
+    out = np.zeros(len(a))
+    at = [i for i, (x, y) in enumerate(zip(a, b)) if x is not None and y is not None]
+    if at:
+        (strong_a, a), (strong_b, b) = _from_text([a[i] for i in at]), _from_text([b[i] for i in at])
+
+        def length(v: np.ndarray) -> np.ndarray:
+            return (v.view("<i2").astype(float) ** 2).sum(axis=1)
+
+        share = np.clip(1 - length(a - b) / np.maximum(length(a) + length(b), 1), 0, 1)
+        out[at] = np.where((strong_a == strong_b).all(axis=1), 1.0, share)
+    return out

@@ -248,6 +248,6 @@ def test_fingerprints_add_up_and_tell_likeness(spark, odd):
     assert fingerprints.insert(joined, prints[3]) == prints[1]
     pairs = spark.createDataFrame([(prints[1], prints[2]), (prints[3], prints[7]), (prints[3], prints[4]), (None, prints[1])],
                                   "x string, y string")
-    same, near, far, none = [r.z for r in fingerprints.likeness(pairs, "x", "y", "z").collect()]
+    same, near, far, none = [r.z for r in fingerprints.likeness(pairs, "x", z="y").collect()]
     assert same == 1 and near > 0.8 and far < 0.4 and none == 0
     assert fingerprints.fingerprint(odd).count() == len(ODD)
