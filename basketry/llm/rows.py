@@ -17,6 +17,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+ARROW_BYTES = 8 << 20
+
+
+def limit_batches(docs: DataFrame) -> None:
+    """Let the session hand rows to Python some megabytes at a time; its default counts rows, however long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
+
 def add_columns(docs: DataFrame, text: str, fields: T.StructType,
                 compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """``docs`` with columns that ``compute`` makes from about a megabyte of rows at a time.
@@ -24,6 +32,7 @@ def add_columns(docs: DataFrame, text: str, fields: T.StructType,
     Columns of ``docs`` whose names clash with new ones are replaced.  Rows stay
     in their partitions, and one text is all that has to fit in memory.
     """
+    limit_batches(docs)
     new = {f.name.lower() for f in fields}
     kept = [f for f in docs.schema.fields if f.name.lower() not in new]
     names, every = [f.name for f in kept], docs.columns
