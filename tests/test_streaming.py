@@ -145,3 +145,17 @@ def test_ingest_repeats_a_run_stopped_between_its_writes(spark, tmp_path):
     result = sheets.ingest(spark, rows, str(tmp_path))
     assert (result.lines.count(), result.quarantine.count(), result.skipped_files) == (1, 1, 0)
     assert sheets.ingest(spark, rows, str(tmp_path)).skipped_files == 1
+
+
+def test_upsert_continues_after_an_interrupted_write(spark, tmp_path):
+    upserter = InteractionUpserter(spark, str(tmp_path), compact_every=2)
+    upserter.merge(spark.createDataFrame(WAVES[0], INVOICE_LINES), "day0")
+    for table in ("ledger", "interactions"):  # what a stopped merge leaves: a folder without its end mark
+        half = tmp_path / table / "batch=2"
+        half.mkdir(parents=True)
+        (half / "part-0.parquet").write_bytes(b"cut")
+    before = upserter.table().count()
+    assert before == 2
+    assert upserter.merge(spark.createDataFrame(WAVES[1], INVOICE_LINES), "day1")
+    assert {(r.customer_id, r.item_id): r.quantity for r in upserter.table().collect()} == {
+        (1, "A"): 2, (1, "B"): 1, (2, "A"): 3}
