@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def one_row(spark: SparkSession, **values: Column) -> DataFrame:
@@ -26,3 +27,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is not None:
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def with_position(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``df`` with each row's position in a global order, counted from 1.
+
+    Rows are dealt into ranges of the order and numbered within them; each range
+    adds the number of rows before it, so no task sorts them all.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows"))
+                          .alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return (ranges.join(F.broadcast(before), "_range").withColumn(name, place.cast("int"))
+            .drop("_range", "_before"))

@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.frames import with_position
 from basketry.functions.histogram import equal_width_histogram
 from basketry.functions.quantiles import exact_quantiles
 
@@ -160,9 +161,8 @@ def rules_for_product(rules: DataFrame, item, side: str = "antecedents") -> Data
         raise ValueError(f"unknown side {side!r}")
     picked = rules.filter(cond).withColumns({"_a": side_text("antecedent"),
                                              "_c": side_text("consequent")})
-    # one global order over the matching rules, as the report lists them all
-    rank = F.row_number().over(Window.orderBy(F.desc("lift"), "_a", "_c"))
-    return picked.select(rank.alias("rank"), "antecedent", "consequent", "confidence", "lift")
+    return with_position(picked, "rank", F.desc("lift"), F.asc("_a"), F.asc("_c")).select(
+        "rank", "antecedent", "consequent", "confidence", "lift")
 
 
 def most_supported_item(itemsets: DataFrame):
@@ -223,9 +223,12 @@ def recommend_from_rules(rules: DataFrame, histories: DataFrame, k: int = 10) ->
     item; a customer fires an antecedent when the match count equals its
     size.  Consequent items the customer owns are dropped; each remaining item
     scores the greatest ``lift * confidence`` over the fired rules naming it.
+    Rules are first reduced to that greatest weight per antecedent and item, so
+    customers are not multiplied by all rules of a popular antecedent.
     """
-    weighted = rules.select("antecedent", "consequent",
-                            (F.col("lift") * F.col("confidence")).alias("_w"))
+    weighted = (rules.select("antecedent", F.explode("consequent").alias("item_id"),
+                             (F.col("lift") * F.col("confidence")).alias("_w"))
+                .groupBy("antecedent", "item_id").agg(F.max("_w").alias("_w")))
     ante = (weighted.select("antecedent").distinct()
             .select("antecedent", F.size("antecedent").alias("_n"),
                     F.explode("antecedent").alias("item_id")))
@@ -234,8 +237,7 @@ def recommend_from_rules(rules: DataFrame, histories: DataFrame, k: int = 10) ->
     fired = (relevant.join(ante, "item_id")
              .groupBy("customer_id", "antecedent", "_n").agg(F.count(F.lit(1)).alias("_m"))
              .filter(F.col("_m") == F.col("_n")).select("customer_id", "antecedent"))
-    cands = (fired.join(weighted, "antecedent")
-             .select("customer_id", F.explode("consequent").alias("item_id"), "_w"))
+    cands = fired.join(weighted, "antecedent").select("customer_id", "item_id", "_w")
     fresh = cands.join(owned, ["customer_id", "item_id"], "left_anti")
     scored = fresh.groupBy("customer_id", "item_id").agg(F.max("_w").alias("score"))
     return top_k_per_group(scored, "customer_id", k)
