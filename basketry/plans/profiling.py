@@ -9,6 +9,14 @@ from basketry.plans.common import CLEAN_LINES_SQL, HISTOGRAM_SQL, clean
 from basketry.sources import tables
 
 
+def line_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the stored line table, as they are."""
+    return tables.read_table(spark, data_dir, "invoice_lines").orderBy("line_no").limit(5)
+
+
+LINE_TABLE_PREVIEW_SQL = "SELECT * FROM invoice_lines ORDER BY line_no LIMIT 5"
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the stored line table: type, non-null and null counts.
     NaN counts as a value, so the table is read as stored."""
