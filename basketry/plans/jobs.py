@@ -183,6 +183,9 @@ def factorization_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_item2vec_job(spark: SparkSession, prep: Prepared, out_dir: str, n: int = 20,
                      vector_size: int = 100, window: int = 5, min_count: int = 5,
                      epochs: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Train item vectors and suggest ``n`` items per test customer from their
+    neighbours; also writes the vectors, their coverage of the catalog, described
+    neighbours of the three most frequent items, maps and metrics."""
     seqs = I.item_sequences(prep.train)
     vectors = I.train_item2vec(seqs, vector_size, window, min_count, epochs, seed)
     exports.save_item_vectors(vectors, os.path.join(out_dir, "item_vectors"))
@@ -190,7 +193,13 @@ def run_item2vec_job(spark: SparkSession, prep: Prepared, out_dir: str, n: int =
     catalog = prep.full.select("item_id").distinct()
     V.vocabulary_coverage(catalog, vectors).write.parquet(os.path.join(out_dir, "coverage"))
     top3 = V.most_frequent_items(vectors, 3).select("item_id")
-    V.similar_items(vectors, top3, 10).write.parquet(os.path.join(out_dir, "neighbours"))
+    descriptions = cleaning.product_catalog(prep.full)
+    found = V.similar_items(vectors, top3, 10).withColumnsRenamed({"item_id": "source", "neighbor_id": "item_id"})
+    (E.described(found, descriptions)
+     .select(F.col("source").alias("item_id"), "rank", F.col("item_id").alias("neighbor_id"), "score", "description")
+     .write.parquet(os.path.join(out_dir, "neighbours")))
+    K.embedding_pca(K.top_item_vectors(vectors, 500)).write.parquet(os.path.join(out_dir, "item_map"))
+    K.product_map(vectors, descriptions, 200, 30).write.parquet(os.path.join(out_dir, "product_map"))
     recs = V.recommend_from_history(vectors, _histories_of_test_customers(prep), 50, n, "mean")
     recs.write.parquet(os.path.join(out_dir, "recommendations"))
     recs = spark.read.parquet(os.path.join(out_dir, "recommendations"))
