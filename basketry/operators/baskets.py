@@ -5,29 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.frames import materialize
 from basketry.operators.products import keep_items, top_items
 
 
-def baskets(lines: DataFrame) -> DataFrame:
+def invoice_items(lines: DataFrame) -> DataFrame:
+    """Units and lines of each item on each invoice, computed once for rankings and baskets alike."""
+    return materialize(lines.groupBy("invoice_id", "item_id").agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
+
+
+def baskets(sold: DataFrame) -> DataFrame:
     """Per invoice, the sorted distinct items whose summed quantity on it is
     positive; invoices with an empty basket are absent."""
-    per_pair = (lines.filter(F.col("invoice_id").isNotNull())
-                .groupBy("invoice_id", "item_id").agg(F.sum("quantity").alias("_q"))
-                .filter(F.col("_q") > 0))
-    return per_pair.groupBy("invoice_id").agg(
-        F.sort_array(F.collect_list("item_id")).alias("items"))
+    return (sold.filter(F.col("invoice_id").isNotNull() & (F.col("units") > 0))
+            .groupBy("invoice_id").agg(F.sort_array(F.collect_list("item_id")).alias("items")))
 
 
 def baskets_min_count(lines: DataFrame, min_support_count: int = 10) -> DataFrame:
     """Baskets over the items found on at least ``min_support_count`` lines."""
-    frequent = (lines.groupBy("item_id").count()
-                .filter(F.col("count") >= min_support_count).select("item_id"))
-    return baskets(lines.join(frequent, "item_id", "left_semi"))
+    sold = invoice_items(lines)
+    frequent = (sold.groupBy("item_id").agg(F.sum("lines").alias("lines"))
+                .filter(F.col("lines") >= min_support_count).select("item_id"))
+    return baskets(sold.join(frequent, "item_id", "left_semi"))
 
 
 def baskets_top_products(lines: DataFrame, top_n: int = 500) -> DataFrame:
     """Baskets over the ``top_n`` items found on the most lines."""
-    return baskets(keep_items(lines, top_items(lines, top_n, by="lines")))
+    sold = invoice_items(lines)
+    return baskets(keep_items(sold, top_items(sold, top_n, F.sum("lines"))))
 
 
 def basket_stats(lines: DataFrame, basket_table: DataFrame) -> DataFrame:

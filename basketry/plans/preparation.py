@@ -76,7 +76,8 @@ FROM clean
 
 
 def filter_top_products(spark: SparkSession, data_dir: str, top_n: int = 500) -> DataFrame:
-    return products.filter_top_products(clean(spark, data_dir), top_n).select("line_no")
+    lines = clean(spark, data_dir).select("line_no", "item_id", "quantity")
+    return products.filter_top_products(lines, top_n).select("line_no")
 
 
 _TOP_QUANTITY_SQL = """,
