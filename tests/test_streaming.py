@@ -159,3 +159,16 @@ def test_upsert_continues_after_an_interrupted_write(spark, tmp_path):
     assert upserter.merge(spark.createDataFrame(WAVES[1], INVOICE_LINES), "day1")
     assert {(r.customer_id, r.item_id): r.quantity for r in upserter.table().collect()} == {
         (1, "A"): 2, (1, "B"): 1, (2, "A"): 3}
+
+
+def test_days_close_once_and_late_files_do_not_reopen_them(spark, tmp_path):
+    # Made-up lines: the second batch closes 3 January, the third brings a line of it loaded before that.
+    batches = [[WAVES[0][0]], [WAVES[2][1]],
+               [(9, "16", "C", "JUG", 1, t("2011-01-03 16:00"), 2.0, 4, "UK", t("2011-01-04 08:00"))]]
+    job = stream.LineStreamJob(spark, str(tmp_path))
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # a batch that runs again changes nothing
+            job(spark.createDataFrame(rows, INVOICE_LINES), number)
+    assert [(r.item_id, r.units) for r in stream.daily_item_sales_table(spark, str(tmp_path)).collect()] == [("A", 2)]
+    assert {r.invoice_id for r in stream.late_lines_table(spark, str(tmp_path)).collect()} == {"14", "16"}
+    assert stream.clean_table(spark, str(tmp_path)).count() == 3
