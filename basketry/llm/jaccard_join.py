@@ -278,9 +278,8 @@ def _verified(pairs: DataFrame, traits: DataFrame, sets: DataFrame, likeness: Li
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _still_apart(entries: DataFrame, links: DataFrame) -> DataFrame:
+def _still_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows (entry, set, component) of entries under which sets of different groups meet."""
-    groups = components(links)
     placed = entries.select("entry", "set").join(groups, F.col("set") == F.col("node"), "left").select(
         "entry", "set", F.coalesce("component", "set").alias("component"))
     mixed = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
@@ -314,20 +313,20 @@ def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
         return _verified(pairs, traits, sets, likeness)
 
     ends = entries.groupBy("entry").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low <> high")
-    links = materialize(verified(entries.join(ends, "entry").select("set", F.array("low", "high").alias("others"))))
+    groups = components(verified(entries.join(ends, "entry").select("set", F.array("low", "high").alias("others"))))
 
-    apart = _still_apart(entries, links)
+    apart = _still_apart(entries, groups)
     few = apart.groupBy("entry").agg(F.array(*[
         F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(k))) for k in range(PIVOTS)]).alias("few"))
     few = apart.join(few, "entry").select("set", F.transform(
         F.filter("few", lambda x: x["component"] != F.col("component")), lambda x: x["set"]).alias("others"))
-    links = materialize(links.union(verified(few)))
+    groups = components(groups.toDF("a", "b").union(verified(few)))  # a group is a star of links, so few steps remain
 
-    apart = materialize(_still_apart(apart, links).join(traits, "set"))
+    apart = materialize(_still_apart(apart, groups).join(traits, "set"))
     rest = apart.alias("a").join(apart.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.set") < F.col("b.set"))
                                  & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", likeness))
     rest = rest.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
-    groups = components(links.union(_verified(rest, traits, sets, likeness)))
+    groups = components(groups.toDF("a", "b").union(_verified(rest, traits, sets, likeness)))
 
     grouped = index.join(groups, index["set"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set").alias("group"))
