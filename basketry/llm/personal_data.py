@@ -33,9 +33,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 # Other forms an identifier can take: hidden @ signs, and digit groups without + or a valid check digit.
-_HIDDEN = re.compile(r"(?<!\S)[A-Za-z0-9._%+-]{1,64} ?[\[({]at[\])}] ?[A-Za-z0-9-]{1,63}"
-                     r"(?: ?(?:\.|[\[({]dot[\])}]) ?[A-Za-z0-9-]{1,63}){1,5}", re.IGNORECASE)
-_GROUPS = re.compile(r"(?<![\w.+-])[(0-9][0-9 ().-]{5,30}[0-9](?![\w.-])")
+# A full stop ends them: it joins neither a capital letter nor another number after a space.
+_HIDDEN = re.compile(r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64} ?[\[({]at[\])}] ?[A-Za-z0-9-]{1,63}"
+                     r"(?:(?:\.| \. ?|\. (?-i:(?=[a-z0-9]))| ?[\[({]dot[\])}] ?)[A-Za-z0-9-]{1,63}){1,5}", re.IGNORECASE)
+_GROUPS = re.compile(r"(?<![\w.+-])[(0-9](?:[0-9 ()-]|\.(?! )){5,30}[0-9](?![\w-]|\.\w)")
 _WORD = re.compile(r"[^\W\d_]+")
 
 _SPANS = T.ArrayType(T.StructType([

@@ -144,6 +144,16 @@ def test_personal_data_keeps_usual_forms_and_learns_others(spark, odd, empty):
     assert personal_data.detect(odd).count() == len(ODD) and personal_data.detect(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, value", [
+    # Made-up identifiers at the end of a sentence, in brackets and in quotes.
+    ("call her mobile 555-123-4567.", "555-123-4567"), ("at 0044 20 7946 0958. 12 came", "0044 20 7946 0958"),
+    ("at 555.123.4567.\nThen", "555.123.4567"), ("write (anna [at] x [dot] org)", "anna [at] x [dot] org"),
+    ('"anna(at)x.org"', "anna(at)x.org"), ("mail:anna [at] x [dot] org. Then", "anna [at] x [dot] org"),
+    ("file 5551234567.pdf", None)])
+def test_other_forms_end_with_their_sentence(text, value):
+    assert [text[a:b] for _, a, b in personal_data._candidates(text, [])] == [value] * (value is not None)
+
+
 def test_benchmark_passages_are_found_and_removed(spark, odd, empty):
     item = prose(50, 30)
     benchmark = spark.createDataFrame([("b1", item), ("b2", "tiny item"), ("b3", None), (None, "x"), ("b4", "..")],
