@@ -2,29 +2,30 @@
 
 Addresses, card and phone numbers of the usual form are found by pattern.  They
 are also the seeds of a bootstrap: the words in front of them induce lexical
-patterns, patterns and the identifiers found with them are scored against each
-other in turns, and patterns that prove reliable pick up identifiers in other
-forms.
+patterns, these are judged by how often an identifier follows rather than other
+text, and patterns that prove reliable pick up identifiers in other forms.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.frames import materialize
-from basketry.llm.rows import add_columns, column
+from basketry.llm.jaccard_join import HashFilter
+from basketry.llm.rows import add_columns, column, limit_batches
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_SEEDS = 5
-MIN_CONFIDENCE = 0.95
-DAMPING = 0.9
-TURNS = 3
+LUCKY = 0.2
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -92,7 +93,7 @@ def _candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int,
 
 def _before(text: str, start: int) -> str:
     """The two words in front of a place, in lower case."""
-    return " ".join(_WORD.findall(text[max(0, start - 60):start].lower())[-2:])
+    return " ".join(_WORD.findall(text[max(0, start - 60):start])[-2:]).lower()
 
 
 def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -113,33 +114,70 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return add_columns(docs, text, _FOUND, compute)
 
 
-def reliable_patterns(found: DataFrame, min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE,
-                      turns: int = TURNS) -> DataFrame:
-    """Patterns (kind, before) that nearly always stand in front of identifiers of that kind.
+def _places(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Rows (before, next, words): distinct places where other text follows a pattern's words, and one count of all words.
 
-    Seeds have score 1.  A pattern's confidence is the mean score of what it
-    precedes; a candidate's score is a little less than the best confidence that
-    its patterns have without it.  A value counts once per pattern, so copies of
-    a document add nothing.
+    ``next`` is a checksum of the text that follows, so copies of a document add nothing.
     """
-    def edges_of(name: str, score: float) -> DataFrame:
+    limit_batches(docs)
+    named = patterns.select("before").distinct().withColumn("name", F.shiftleft(F.crc32(F.encode("before", "utf-8")), 32))
+    may_be_pattern = HashFilter(named, "name", named.count())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count, places = 0, set()
+            for text in batch.column(0).to_pylist():
+                words = _WORD.findall(text or "")
+                count += len(words)
+                pairs = [" ".join(pair).lower() for pair in zip(words, words[1:])]
+                pairs = [words[0].lower(), *pairs] if words else []
+                names = np.array([crc32(pair.encode()) for pair in pairs], np.uint64) << np.uint64(32)
+                hits = np.flatnonzero(may_be_pattern(names)).tolist()
+                if not hits:
+                    continue
+                spots = [found.span() for found in _WORD.finditer(text)] + [(len(text), len(text))]
+                base = base_spans(text)
+                starts = sorted(start for _, start, _ in base + _candidates(text, base))
+                for i in hits:
+                    end = spots[i][1]
+                    at = bisect_left(starts, end)
+                    if at == len(starts) or starts[at] > spots[i + 1][0]:
+                        places.add((pairs[i], crc32(text[end:end + 24].encode())))
+            rows = [(*place, 0) for place in places] + [(None, None, count)]
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(
+                zip(*rows), (pa.string(), pa.int64(), pa.int64()))], ["before", "next", "words"])
+
+    return docs.select("text").mapInArrow(scan, "before string, next long, words long").groupBy(
+        "before", "next").agg(F.sum("words").alias("words"))
+
+
+def reliable_patterns(found: DataFrame, docs: DataFrame, min_seeds: int = MIN_SEEDS) -> DataFrame:
+    """Patterns (kind, before) that stand in front of identifiers of that kind far more often than chance has it.
+
+    A pattern needs enough seeds, and their share among the seeds and the other
+    text that it precedes must be nearer to 1 than to the share of such
+    identifiers among all words, on a logarithmic scale.  Candidates are neither
+    for nor against it, but one number in ten has a valid check digit by chance,
+    so card numbers without one take back some of the seeds.  A value counts once
+    per pattern, so copies of a document add nothing.
+    """
+    def edges_of(name: str) -> DataFrame:
         return found.select(F.explode(name).alias("s")).select("s.kind", "s.before", "s.value").filter(
-            "before <> ''").distinct().withColumn("score", F.lit(score))
-
-    seeds = edges_of("base", 1.0).groupBy("kind", "before").agg(F.count("*").alias("seeds")).filter(
-        F.col("seeds") >= min_seeds)
-    edges = materialize(edges_of("maybe", 0.0).join(seeds, ["kind", "before"]))
-    sums = F.sum("score").alias("total"), F.count("*").alias("candidates"), F.first("seeds").alias("seeds")
-    for _ in range(turns):
-        patterns = edges.groupBy("kind", "before").agg(*sums).drop("seeds")
-        others = (F.col("seeds") + F.col("total") - F.col("score")) / (F.col("seeds") + F.col("candidates") - 1)
-        best = edges.join(patterns, ["kind", "before"]).groupBy("kind", "value").agg(
-            (DAMPING * F.max(others)).alias("best"))
-        edges = materialize(edges.join(best, ["kind", "value"]).select(
-            "kind", "before", "value", F.col("best").alias("score"), "seeds"))
-    return edges.groupBy("kind", "before").agg(*sums).filter(
-        (F.col("seeds") + F.col("total")) / (F.col("seeds") + F.col("candidates")) >= min_confidence) \
-        .select("kind", "before")
+            "before <> ''").distinct()
+
+    seeds = edges_of("base").groupBy("kind", "before").agg(F.count("*").alias("seeds"))
+    patterns = edges_of("maybe").groupBy("kind", "before").agg(F.count("*").alias("candidates")).join(seeds, ["kind", "before"])
+    lucky = F.when(F.col("kind") == KINDS.index("card"), LUCKY * F.col("candidates")).otherwise(0.0)
+    patterns = materialize(patterns.withColumn("support", F.col("seeds") - lucky).filter(F.col("support") >= min_seeds))
+    if patterns.isEmpty():
+        return patterns.select("kind", "before")
+    places = materialize(_places(docs, patterns))
+    others = places.filter("before is not null").groupBy("before").agg(F.count("*").alias("others"))
+    usual = edges_of("base").select("kind", "value").distinct().groupBy("kind").agg(F.count("*").alias("values")).crossJoin(
+        places.filter("before is null").select("words")).select("kind", (F.col("values") / F.col("words")).alias("chance"))
+    share = F.col("support") / (F.col("support") + F.coalesce("others", F.lit(0)))
+    return patterns.join(others, "before", "left").join(F.broadcast(usual), "kind").filter(
+        share >= F.sqrt("chance")).select("kind", "before")
 
 
 def detect(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,7 +191,7 @@ def detect(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Da
     found = materialize(find_spans(rows).drop("text").withColumn("row", F.monotonically_increasing_id()))
     span = F.struct("s.kind", "s.start", "s.end").alias("span")
     added = (found.select("row", F.explode("maybe").alias("s")).select("row", "s.kind", "s.before", span)
-             .join(reliable_patterns(found), ["kind", "before"])
+             .join(reliable_patterns(found, rows), ["kind", "before"])
              .groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("added")))
     plain = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.select("row", "doc_id", plain.alias("base")).join(added, "row", "left").select(

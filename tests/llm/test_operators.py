@@ -154,6 +154,18 @@ def test_other_forms_end_with_their_sentence(text, value):
     assert [text[a:b] for _, a, b in personal_data._candidates(text, [])] == [value] * (value is not None)
 
 
+def test_patterns_discover_more_than_their_seeds(spark):
+    # Made-up numbers: usual and other forms after one pattern, after words that mostly precede other text, and
+    # tracking numbers of which some have a valid check digit by chance.
+    texts = [f"call her mobile +1 555 010 {1000 + i} now" for i in range(20)]
+    texts += [f"call her mobile 555 010 {2000 + i} now" for i in range(60)]
+    texts += [f"all of the +1 555 020 {1000 + i}" for i in range(6)] + ["all of the 555 020 3000"]
+    texts += [f"all of the {word} {prose(i, 5)}" for i, word in enumerate(WORDS * 10)]
+    texts += [f"your parcel id {4000_0000_0000_0000 + 7919 * i} left" for i in range(200)]
+    got = personal_data.detect(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got if r.added) == list(range(20, 80))
+
+
 def test_benchmark_passages_are_found_and_removed(spark, odd, empty):
     item = prose(50, 30)
     benchmark = spark.createDataFrame([("b1", item), ("b2", "tiny item"), ("b3", None), (None, "x"), ("b4", "..")],
