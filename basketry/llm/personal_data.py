@@ -3,7 +3,8 @@
 Addresses, card and phone numbers of the usual form are found by pattern.  They
 are also the seeds of a bootstrap: the words in front of them induce lexical
 patterns, these are judged by how often an identifier follows rather than other
-text, and patterns that prove reliable pick up identifiers in other forms.
+text, and patterns that prove reliable pick up identifiers in other forms, which
+in turn support further patterns.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from basketry.llm.rows import add_columns, column, limit_batches
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_SEEDS = 5
-LUCKY = 0.2
+DAMPING = 0.9
+LUCKY = 0.2  # twice the share of numbers that have a valid check digit by chance
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -154,30 +156,53 @@ def _places(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 def reliable_patterns(found: DataFrame, docs: DataFrame, min_seeds: int = MIN_SEEDS) -> DataFrame:
     """Patterns (kind, before) that stand in front of identifiers of that kind far more often than chance has it.
 
-    A pattern needs enough seeds, and their share among the seeds and the other
-    text that it precedes must be nearer to 1 than to the share of such
-    identifiers among all words, on a logarithmic scale.  Candidates are neither
-    for nor against it, but one number in ten has a valid check digit by chance,
-    so card numbers without one take back some of the seeds.  A value counts once
-    per pattern, so copies of a document add nothing.
+    Patterns and candidates are scored in turns until no more are found.  Seeds
+    have score 1.  A reliable pattern gives its candidates a little less than the
+    mean score of the known values that it precedes, and these then support
+    their other patterns, also such without seeds.
+
+    A pattern needs enough support, and the share of that among it and the other
+    text that the pattern precedes must be nearer to 1 than to the share of such
+    identifiers among all words, on a logarithmic scale.  Unknown candidates are
+    not against a pattern; they only take back support that can be chance: one
+    number in ten has a valid check digit, and short numbers of any meaning can
+    equal a discovered one.  A value counts once per pattern, so copies of a
+    document add nothing.
     """
     def edges_of(name: str) -> DataFrame:
         return found.select(F.explode(name).alias("s")).select("s.kind", "s.before", "s.value").filter(
             "before <> ''").distinct()
 
-    seeds = edges_of("base").groupBy("kind", "before").agg(F.count("*").alias("seeds"))
-    patterns = edges_of("maybe").groupBy("kind", "before").agg(F.count("*").alias("candidates")).join(seeds, ["kind", "before"])
-    lucky = F.when(F.col("kind") == KINDS.index("card"), LUCKY * F.col("candidates")).otherwise(0.0)
-    patterns = materialize(patterns.withColumn("support", F.col("seeds") - lucky).filter(F.col("support") >= min_seeds))
-    if patterns.isEmpty():
-        return patterns.select("kind", "before")
+    pattern = ["kind", "before"]
+    seeds = edges_of("base").groupBy(*pattern).agg(F.count("*").alias("seeds"))
+    edges = materialize(edges_of("maybe").withColumn("score", F.lit(0.0)))
+    # No value scores more than 1, so patterns with fewer values can never have enough support.
+    patterns = materialize(edges.groupBy(*pattern).agg(F.count("*").alias("candidates")).join(seeds, pattern, "left").fillna(
+        0, ["seeds"]).filter(F.col("seeds") + F.col("candidates") >= min_seeds))
+    if patterns.filter(F.col("seeds") >= min_seeds).isEmpty():
+        return patterns.filter("false").select(*pattern)
     places = materialize(_places(docs, patterns))
     others = places.filter("before is not null").groupBy("before").agg(F.count("*").alias("others"))
     usual = edges_of("base").select("kind", "value").distinct().groupBy("kind").agg(F.count("*").alias("values")).crossJoin(
         places.filter("before is null").select("words")).select("kind", (F.col("values") / F.col("words")).alias("chance"))
-    share = F.col("support") / (F.col("support") + F.coalesce("others", F.lit(0)))
-    return patterns.join(others, "before", "left").join(F.broadcast(usual), "kind").filter(
-        share >= F.sqrt("chance")).select("kind", "before")
+    patterns = materialize(patterns.join(others, "before", "left").fillna(0, ["others"]).join(F.broadcast(usual), "kind"))
+
+    lucky = LUCKY * (F.col("candidates") - F.col("known"))
+    support = F.when(F.col("kind") == KINDS.index("card"), F.col("seeds") + F.col("learned") - lucky).otherwise(
+        F.col("seeds") + F.greatest(F.col("learned") - lucky, F.lit(0.0)))
+    while True:
+        learned = edges.filter("score > 0").groupBy(*pattern).agg(F.sum("score").alias("learned"), F.count("*").alias("known"))
+        reliable = materialize(patterns.join(learned, pattern, "left").fillna(0, ["learned", "known"])
+                               .withColumn("support", support).filter(F.col("support") >= min_seeds)
+                               .filter(F.col("support") / (F.col("support") + F.col("others")) >= F.sqrt("chance"))
+                               .select(*pattern, ((F.col("seeds") + F.col("learned")) / (F.col("seeds") + F.col("known")))
+                                       .alias("mean")))
+        new = materialize(edges.filter("score = 0").join(reliable, pattern).groupBy("kind", "value").agg(
+            (DAMPING * F.max("mean")).alias("new")))
+        if new.isEmpty():
+            return reliable.select(*pattern)
+        edges = materialize(edges.join(new, ["kind", "value"], "left").select(
+            *pattern, "value", F.coalesce("new", "score").alias("score")))
 
 
 def detect(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -166,6 +166,16 @@ def test_patterns_discover_more_than_their_seeds(spark):
     assert sorted(r.doc_id for r in got if r.added) == list(range(20, 80))
 
 
+def test_discovered_values_support_patterns_without_seeds(spark):
+    # Made-up numbers: each pattern shares some with the one before it, only the first has seeds.
+    texts = [f"call her mobile +1 555 010 {1000 + i} now" for i in range(20)]
+    for k, words in enumerate(("her mobile", "reach him", "ring them", "parcel id")):
+        texts += [f"please {words} 555 010 {2000 + 10 * k + i} now" for i in range(20 if k < 3 else 200)]
+    texts += ["only once 555 010 2000"]
+    got = personal_data.detect(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got if r.added) == list(range(20, 80))
+
+
 def test_benchmark_passages_are_found_and_removed(spark, odd, empty):
     item = prose(50, 30)
     benchmark = spark.createDataFrame([("b1", item), ("b2", "tiny item"), ("b3", None), (None, "x"), ("b4", "..")],
