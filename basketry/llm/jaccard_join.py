@@ -286,13 +286,24 @@ def _still_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(placed.join(mixed.select("entry"), "entry"))
 
 
+def set_names(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """``docs`` with ``set``, the name of each text's set of shingles."""
+    return add_columns(docs, "text", T.StructType([T.StructField("set", T.LongType())]),
+                       lambda batch: [_names(shingle_sets(batch.column("text"), likeness.words))])
+
+
 def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id): the size of each document's set and its group.
+    """Rows (doc_id, n_shingles, component_id): the size of each document's set and its group; see ``link_sets``."""
+    return link_sets(docs, likeness).drop("set", "group")
+
+
+def link_sets(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Rows (doc_id, set, group, n_shingles, component_id): the name and size of each document's set and its group.
 
     Groups are connected by similarity; ``component_id`` is the smallest id in
-    one.  Null and empty texts have no shingles and are alone, equal texts are
-    always together, and a row without id has no group.  ``docs`` is read four
-    times.
+    one and ``group`` names it also where ids repeat.  Null and empty texts have
+    no shingles and are alone, equal texts are always together, and a row without
+    id has no group.  ``docs`` is read four times.
 
     Copies must not all meet each other.  First every set meets the smallest and
     the largest set under each of its entries, then, while it is in another group,
@@ -329,8 +340,8 @@ def link(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     groups = components(groups.toDF("a", "b").union(_verified(rest, traits, sets, likeness)))
 
     grouped = index.join(groups, index["set"] == groups["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set").alias("group"))
+        "doc_id", "set", "n_shingles", F.coalesce("component", "set").alias("group"))
     smallest = grouped.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return (grouped.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("smallest"))
-                                       .otherwise(F.col("doc_id"))).alias("component_id")))
+        "doc_id", "set", "group", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.when(
+            F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))).alias("component_id")))

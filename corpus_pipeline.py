@@ -23,10 +23,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group that shares most of its shingles."""
-    groups = jaccard_join.link(docs)
-    copies = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each group that shares most of its shingles.
+
+    Rows that share an id are told apart by their sets of shingles.  Those without words or id all stay.
+    """
+    groups = materialize(jaccard_join.link_sets(docs).filter("doc_id is not null"))
+    shared = materialize(groups.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"))
+    copies = groups.filter("component_id <> doc_id").select("doc_id")
+    single = docs.join(copies.union(shared).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    if shared.isEmpty():
+        return single
+    first = groups.filter("n_shingles > 0 and component_id = doc_id").join(shared, "doc_id").groupBy("doc_id", "group").agg(
+        F.min("set").alias("set"))
+    named = jaccard_join.set_names(docs.join(shared, "doc_id", "left_semi").select(*docs.columns))
+    kept = named.join(first, ["doc_id", "set"], "left_semi").dropDuplicates(["doc_id", "set"])
+    wordless = named.join(groups.filter("n_shingles = 0").select("doc_id", "set").distinct(), ["doc_id", "set"], "left_semi")
+    return single.union(kept.select(*docs.columns)).union(wordless.select(*docs.columns))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
