@@ -2,7 +2,8 @@
 
 Each source gets a target number of words.  Whole copies of all its documents
 are certain; for the rest, documents are ranked by their random odds divided by
-their inclusion odds and taken in that order until the target is reached.  The
+their inclusion odds and taken in that order until the target is reached.  A
+document's chance of inclusion grows with its size, in powers of two.  The
 random number is a hash of the document id, so reruns agree.
 """
 
@@ -52,12 +53,31 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
             .select("source", "source_size", "target"))
 
 
-def _rank(doc_id: Column, seed: int) -> Column:
+def _weight(size: Column) -> Column:
+    """The largest power of two that is not above ``size``, at least 1."""
+    return F.pow(F.lit(2.0), F.length(F.bin(F.greatest(size.cast("long"), F.lit(1)))) - 1)
+
+
+def _paces(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with ``pace``: documents are included with chance pace * weight, or 1, which adds up to the wanted words."""
+    classes = sizes.groupBy(F.col("source").alias("of"), _weight(F.col("size")).alias("weight")).agg(F.sum("size").alias("words"))
+    up = W.partitionBy("of").orderBy("weight")
+    classes = (_join_sources(classes, "of", sources.filter("part > 0"), "inner")
+               .withColumn("below", F.sum(F.col("words") * F.col("weight")).over(up))
+               .withColumn("above", F.sum("words").over(W.partitionBy("of")) - F.sum("words").over(up)))
+    # With all heavier documents certain, the others need this pace; the highest such pace is the one that fits.
+    need = F.when(F.col("below") > 0, (F.col("part") * F.col("source_size") - F.col("above")) / F.col("below"))
+    paces = classes.groupBy("of").agg(F.max(need).alias("pace"))
+    return sources.join(paces, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").fillna(0.0, ["pace"])
+
+
+def _rank(doc_id: Column, size: Column, seed: int) -> Column:
     """Random odds by inclusion odds, mapped to 0..1 in the same order."""
+    part = F.least(F.col("pace") * _weight(size), F.lit(1.0))
     chance = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     # With odds = (chance / (1 - chance)) / (part / (1 - part)), this is odds / (1 + odds).
-    ahead = chance * (1 - F.col("part"))
-    return ahead / (ahead + (1 - chance) * F.col("part"))
+    ahead = chance * (1 - part)
+    return ahead / (ahead + (1 - chance) * part)
 
 
 def plan(sizes: DataFrame, seed: int = 0, **targets) -> DataFrame:
@@ -70,8 +90,9 @@ def plan(sizes: DataFrame, seed: int = 0, **targets) -> DataFrame:
     sources = source_targets(sizes, **targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     sources = materialize(sources.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate)))
+    sources = materialize(_paces(sizes, sources))
     ranked = (_join_sources(sizes.withColumnRenamed("source", "of"), "of", sources.filter("part > 0"), "inner")
-              .withColumn("rank", _rank(F.col("doc_id"), seed))
+              .withColumn("rank", _rank(F.col("doc_id"), F.col("size"), seed))
               .withColumn("cell", F.floor(F.col("rank") * RANK_CELLS))
               .withColumn("wanted", F.col("part") * F.col("source_size")))
     cells = ranked.groupBy("source", "cell").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
@@ -87,7 +108,7 @@ def plan(sizes: DataFrame, seed: int = 0, **targets) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("middle") <= F.col("wanted"), F.col("rank"))),
                    F.min("last_cell") / float(RANK_CELLS)).alias("cut"))
     return materialize(sources.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
-        "source", "source_size", "target", "whole", "part",
+        "source", "source_size", "target", "whole", "part", "pace",
         F.coalesce("cut", F.when(F.col("part") > 0, F.lit(1.0)).otherwise(F.lit(-1.0))).alias("cut")))
 
 
@@ -101,13 +122,15 @@ def _join_sources(rows: DataFrame, of: str, sources: DataFrame, how: str) -> Dat
 def with_copies(rows: DataFrame, planned: DataFrame, seed: int = 0) -> DataFrame:
     """Rows (with doc_id and source) and how many ``copies`` of each the mix takes.
 
-    Equal ids in one source share a rank and are taken together.  A null source
+    Sizes are read from ``size`` or else counted in ``text``.  Equal ids of one
+    size class in a source share a rank and are taken together.  A null source
     is a source of its own.
     """
     names = rows.columns
     plain = rows.select(*[column(c).alias(f"row_{i}") for i, c in enumerate(names)])
     at = {c.lower(): f"row_{i}" for i, c in enumerate(names)}
-    extra = F.when((F.col("part") > 0) & (_rank(F.col(at["doc_id"]), seed) <= F.col("cut")), 1).otherwise(0)
+    size = F.col(at["size"]) if "size" in at else word_count(F.col(at["text"]))
+    extra = F.when((F.col("part") > 0) & (_rank(F.col(at["doc_id"]), size, seed) <= F.col("cut")), 1).otherwise(0)
     joined = _join_sources(plain, at["source"], planned, "inner")
     return joined.select(*[F.col(f"row_{i}").alias(c) for i, c in enumerate(names) if c.lower() not in
                            ("source_size", "target", "copies")],

@@ -112,6 +112,14 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert sorted(again) == sorted(taken.select("doc_id", "copies").collect())
 
 
+def test_mix_takes_larger_documents_more_often(spark):
+    sizes = spark.createDataFrame([(i, "a", 80 if i % 2 else 10) for i in range(6_000)], "doc_id long, source string, size long")
+    twice = {r["size"]: r.share for r in mixing.with_copies(sizes, mixing.plan(sizes)).groupBy("size").agg(
+        F.avg((F.col("copies") == 2).cast("int")).alias("share")).collect()}
+    # Weights 8 and 64 share half of all words.
+    assert twice[10] == pytest.approx(0.07, abs=0.03) and twice[80] == pytest.approx(0.55, abs=0.03)
+
+
 def test_mix_handles_odd_and_empty_tables(odd, empty):
     for rows in (odd, empty):
         sizes = rows.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
