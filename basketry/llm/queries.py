@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.frames import materialize
-from basketry.llm import (decontamination, jaccard_join, language, mixing, personal_data, quality, shards, toxicity)
+from basketry.llm import (byte_pairs, decontamination, jaccard_join, language, lexical_search, mixing, personal_data,
+                          quality, shards, toxicity)
 from basketry.llm.rows import column, labelled_rows
 from basketry.sources.tables import table_path
 
@@ -106,3 +107,18 @@ def vocabulary() -> shards.Vocabulary:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token records in a shuffled training order, and the index of the shards."""
     return shards.write_shards(read(spark, data_dir, "documents"), vocabulary())
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    index = lexical_search.build_index(read(spark, data_dir, "documents"))
+    return lexical_search.search(spark, index, read(spark, data_dir, "benchmark"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by byte pairs and decoded again: the number of ids, and digests of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = byte_pairs.encode(read(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_pairs.decode(coded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,7 +9,6 @@ place of any step is a multiplication away.
 
 from __future__ import annotations
 
-import base64
 import re
 import uuid
 from collections.abc import Iterator
@@ -18,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import tiktoken
 from pyspark import TaskContext
@@ -27,14 +27,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from basketry.llm import words as w
 from basketry.llm.rows import column
+from basketry.llm.tokens import BEGINS_PIECE, SPLIT, PieceTable, read_ranks
 from basketry.session import new_work_dir
 
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RECORD_TOKENS = 2048
 SHARD_RECORDS = 4096
-CACHED_PIECES = 1_500_000
-# A blank in front of one of these bytes always begins a new token.
-_BEGINS_PIECE = w.byte_class((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xEE))
 
 
 @dataclass(frozen=True)
@@ -46,68 +43,42 @@ class Vocabulary:
 
 
 class Tokenizer:
-    """Encodes whole columns; pieces between blanks are encoded once and remembered."""
+    """Encodes whole columns by the vocabulary, with its separator behind every text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        files, path = pyarrow.fs.FileSystem.from_uri(vocabulary.path)
-        with files.open_input_stream(path) as file:
-            lines = file.read().splitlines()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
-        self._coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(vocabulary.path), special_tokens={})
+        self._lengths = np.zeros(self._coder.n_vocab, np.int64)
+        for token in range(self._coder.n_vocab):
+            self._lengths[token] = len(self._coder.decode_single_token_bytes(token))
+        self._table = PieceTable(self._code, np.uint16)
         self._separator = vocabulary.separator
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known = np.zeros(0, np.uint64)
-        self._first = np.zeros(0, np.int64)
-        self._size = np.zeros(0, np.int64)
-        self._pool = np.zeros(0, np.uint16)
-
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        if len(self._known) > CACHED_PIECES:
-            self._forget()
-        coded = [self._coder.encode_ordinary(p) for p in pieces]
-        sizes = np.array([len(c) for c in coded], dtype=np.int64)
-        first = len(self._pool) + np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-        self._pool = np.concatenate([self._pool, np.array([t for c in coded for t in c], dtype=np.uint16)])
-        known = np.concatenate([self._known, hashes])
-        order = np.argsort(known)
-        self._known = known[order]
-        self._first = np.concatenate([self._first, first])[order]
-        self._size = np.concatenate([self._size, sizes])[order]
+
+    def _code(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has.
+
+        A blank in front of a word always begins a token, so pieces that begin
+        so are encoded as one text; the others come one by one.
+        """
+        lengths = np.diff(starts, append=len(data))
+        leads = (data[starts] == 0x20) & (lengths > 1) & BEGINS_PIECE[data[np.minimum(starts + 1, len(data) - 1)]]
+        whole = data[np.repeat(leads, lengths)].tobytes().decode()
+        joined = np.array(self._coder.encode_ordinary(whole), np.int64)
+        single = [self._coder.encode_ordinary(data[a:a + n].tobytes().decode())
+                  for a, n in zip(starts[~leads], lengths[~leads])]
+        sizes = np.zeros(len(starts), np.int64)
+        upto = np.searchsorted(np.cumsum(self._lengths[joined]), np.cumsum(lengths[leads]), side="right")
+        sizes[leads], sizes[~leads] = np.diff(upto, prepend=0), [len(ids) for ids in single]
+        ids, is_joined = np.zeros(sizes.sum(), np.int64), np.repeat(leads, sizes)
+        ids[is_joined], ids[~is_joined] = joined, [i for ids in single for i in ids]
+        return ids, sizes
+
+    def count(self, texts: pa.Array) -> int:
+        """The ids of all texts and their separators, counted without being built."""
+        return self._table.count(texts) + pc.sum(pc.greater(pc.binary_length(texts), 0), min_count=0).as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts that are not empty, each followed by the separator; their rows; where each ends."""
-        text = w.texts(texts)
-        data = text.data
-        if not len(data):
-            return np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        begins = np.zeros(len(data), dtype=bool)
-        begins[:-1] = (data[:-1] == 0x20) & _BEGINS_PIECE[data[1:]]
-        rows = np.flatnonzero(np.diff(text.offsets))
-        begins[text.offsets[rows]] = True
-        cuts = text.offsets[rows[1:]] - 1
-        begins[cuts] &= np.isin(cuts, text.offsets[rows])
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        hashes, at, inverse = np.unique(w.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        place = np.minimum(np.searchsorted(self._known, hashes), max(len(self._known) - 1, 0))
-        new = self._known[place] != hashes if len(self._known) else np.ones(len(hashes), bool)
-        if new.any():
-            if len(self._known) > CACHED_PIECES:
-                new[:] = True
-            whole = data.tobytes()
-            self._learn(hashes[new], [whole[starts[i]:ends[i]].decode("utf-8", "replace") for i in at[new]])
-            place = np.searchsorted(self._known, hashes)
-        sizes, first = self._size[place][inverse], self._first[place][inverse]
-        last = np.searchsorted(starts, text.offsets[rows + 1]) - 1  # the last piece of each text
-        room = sizes.copy()
-        room[last] += 1
-        out_ends = np.cumsum(room)
-        out = np.full(out_ends[-1], self._separator, dtype=np.uint16)
-        source = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out[np.repeat(out_ends - room, sizes) + source] = self._pool[np.repeat(first, sizes) + source]
-        return out, rows, out_ends[last]
+        return self._table.encode(texts, self._separator)
 
 
 @cache
@@ -178,7 +149,9 @@ def write_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str | None = N
     rows = docs.select(column("doc_id").alias("doc_id"), column("text").alias("text"))
 
     def count(batches):
-        tokens = sum(len(ids) for ids, _, _ in _encoded(batches, vocabulary))
+        tokenizer = _tokenizer(vocabulary)
+        tokens = sum(tokenizer.count(batch.column("text").slice(first, end - first))
+                     for batch in batches for first, end in w.row_slices(batch.column("text")))
         yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           "records": pa.array([-(-tokens // record_tokens)], pa.int64())})
 

@@ -134,6 +134,17 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, where each appears first, and which of them each value is."""
+    coded = pa.array(values).dictionary_encode()
+    found, inverse = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))
+    order = np.argsort(found)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return found[order], first[order], place[inverse]
+
+
 def row_slices(column: pa.Array, size: int = BLOCK_BYTES):
     """Ranges of rows whose texts hold about ``size`` bytes, or one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
