@@ -10,6 +10,7 @@ word that returns in a later batch is not merged again.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,9 +23,13 @@ from pyspark.sql import types as T
 
 from basketry.llm import words as w
 from basketry.llm.rows import add_columns, limit_batches
-from basketry.llm.tokens import CACHED_PIECES, SPLIT, PieceTable, read_ranks
+from basketry.llm.tokens import SPLIT, PieceTable, read_ranks
 
+BATCH_BYTES = 2 << 20
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PIECES = 750_000
 _END = (1 << 32) - 1  # no token: it stands between words
+_GONE = _END - 1  # merged into the token before
 
 
 class _PairRanks(dict):
@@ -51,14 +56,14 @@ class MergeReplay:
         self._start = np.full((257, 257), -1)
         self._start[:256, :256] = [[ranks.get(a + b, -1) for b in single] for a in single]
         self._pairs = _PairRanks(ranks)
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, bytes] = {}
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word.
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as 32-bit numbers.
 
         In every word the pair of lowest rank merges first, the leftmost of
-        equals, whatever order of merges the ranks came from.  A word that is a
-        token itself stays whole.
+        equals, whatever order of merges the ranks came from.  Words that are tokens
+        themselves stay whole and are left out here.
         """
         ends = np.cumsum([0] + [len(word) + 1 for word in words])
         inside = np.ones(int(ends[-1]) + 1, bool)
@@ -66,8 +71,9 @@ class MergeReplay:
         chain = np.full(len(inside), 256)
         chain[inside] = np.frombuffer(b"".join(words), np.uint8)
         ranked = np.append(self._start[chain[:-1], chain[1:]], -1)
-        token, wanted = self._first[chain].tolist(), ranked.tolist()  # wanted: the rank of the pair at a place
-        before, after = list(range(-1, len(chain) - 1)), list(range(1, len(chain) + 1))
+        here = np.arange(len(chain))
+        # ``wanted`` is the rank of the pair that begins at a place
+        token, wanted, before, after = (array("q", values.tobytes()) for values in (self._first[chain], ranked, here - 1, here + 1))
 
         places = np.flatnonzero(ranked >= 0)
         places = places[np.argsort(ranked[places], kind="stable")]
@@ -82,7 +88,7 @@ class MergeReplay:
                     continue
                 gone, previous = after[place], before[place]
                 follower = after[place] = after[gone]
-                token[place], wanted[gone], before[follower] = rank, -1, place
+                token[place], token[gone], wanted[gone], before[follower] = rank, _GONE, -1, place
                 earlier = False
                 for changed, found in ((place, pairs[rank << 32 | token[follower]]),
                                        (previous, pairs[token[previous] << 32 | rank])):
@@ -99,15 +105,11 @@ class MergeReplay:
                     heapq.heappush(waiting, rank)
                     break
 
-        coded, place = [], 1
-        for word in words:
-            ids = []
-            while token[place] != _END:
-                ids.append(token[place])
-                place = after[place]
-            coded.append([self._ranks[word]] if word in self._ranks else ids)
-            place = after[place]
-        return coded
+        left = np.array(token, np.uint32)
+        left = left[left != _GONE]
+        ends = np.flatnonzero(left == _END).tolist()
+        ids = left.tobytes()
+        return [ids[4 * a + 4:4 * b] for a, b in zip(ends, ends[1:])]
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces of text behind each other, and how many each piece has.
@@ -116,12 +118,16 @@ class MergeReplay:
         """
         whole, borders = data.tobytes(), [*starts.tolist(), len(data)]
         matches = [SPLITTER.findall(whole[a:b].decode()) for a, b in zip(borders, borders[1:])]
-        if len(self._words) > CACHED_PIECES:
+        if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
-        new = list({word for found in matches for word in found} - self._words.keys())
-        self._words.update(zip(new, self.merge([word.encode() for word in new])))
-        coded = [[i for word in found for i in self._words[word]] for found in matches]
-        return np.array([i for ids in coded for i in ids], np.int64), np.array([len(ids) for ids in coded])
+        new = {word: word.encode() for found in matches for word in found if word not in self._words}
+        for word, own in list(new.items()):
+            if own in self._ranks:
+                self._words[word] = np.uint32(self._ranks[own]).tobytes()
+                del new[word]
+        self._words.update(zip(new, self.merge(list(new.values()))))
+        coded = [b"".join([self._words[word] for word in found]) for found in matches]
+        return np.frombuffer(b"".join(coded), np.uint32), np.array([len(ids) // 4 for ids in coded])
 
 
 SPLITTER = regex.compile(SPLIT)
@@ -129,7 +135,7 @@ SPLITTER = regex.compile(SPLIT)
 
 @cache
 def _table(path: str) -> PieceTable:
-    return PieceTable(MergeReplay(read_ranks(path)).encode)
+    return PieceTable(MergeReplay(read_ranks(path)).encode, remembered=REMEMBERED_PIECES)
 
 
 @cache
@@ -165,9 +171,11 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, ends = _table(ranks_path).encode(batch.column(at))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in kept] + [_binary(ids.astype("<u4"), 4 * ends, rows, len(batch))], schema.names)
+            for first, end in w.row_slices(batch.column(at), BATCH_BYTES):
+                part = batch.slice(first, end - first)
+                ids, rows, ends = _table(ranks_path).encode(part.column(at))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(i) for i in kept] + [_binary(ids.astype("<u4"), 4 * ends, rows, len(part))], schema.names)
 
     return docs.toDF(*names).mapInArrow(run, schema)
 

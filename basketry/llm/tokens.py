@@ -12,7 +12,6 @@ import pyarrow.fs
 from basketry.llm import words as w
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_PIECES = 1_500_000
 # A blank in front of one of these bytes always begins a new match of SPLIT.
 BEGINS_PIECE = w.byte_class((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xEE))
 
@@ -32,9 +31,11 @@ class PieceTable:
     gives their ids in the same way and how many each piece has.
     """
 
-    def __init__(self, code: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], id_type: type = np.uint32) -> None:
+    def __init__(self, code: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], id_type: type = np.uint32,
+                 remembered: int = 1_500_000) -> None:
         self._code = code
         self._id_type = id_type
+        self._remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -44,7 +45,7 @@ class PieceTable:
         self._pool = np.zeros(0, self._id_type)
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self._known) > CACHED_PIECES:
+        if len(self._known) > self._remembered:
             self._forget()
         lengths = ends - starts
         before = np.cumsum(lengths) - lengths
@@ -74,7 +75,7 @@ class PieceTable:
         place = np.minimum(np.searchsorted(self._known, hashes), max(len(self._known) - 1, 0))
         new = self._known[place] != hashes if len(self._known) else np.ones(len(hashes), bool)
         if new.any():
-            if len(self._known) > CACHED_PIECES:
+            if len(self._known) > self._remembered:
                 new[:] = True
             self._learn(hashes[new], data, starts[at[new]], ends[at[new]])
             place = np.searchsorted(self._known, hashes)
