@@ -85,14 +85,13 @@ def _inside(freq: DataFrame, ranges) -> DataFrame:
                      & F.col("_v").between(F.col("_lo"), F.col("_hi")))
 
 
-def exact_quantiles(values: DataFrame, probs, group: str = "column", value: str = "value",
-                    buckets: int = BUCKETS, direct: int = DIRECT_VALUES) -> dict:
-    """Per group, the quantiles at ``probs`` of the non-null double ``value``,
-    each interpolated linearly between the order statistics around position
-    ``p * (n - 1)`` counted from 0.
+def exact_order_statistics(values: DataFrame, positions, group: str = "column", value: str = "value",
+                           buckets: int = BUCKETS, direct: int = DIRECT_VALUES) -> dict:
+    """Per group, its number of non-null values and those at some places in ascending order.
 
-    Returns ``{group: [q for p in probs]}`` for the groups that have values;
-    it holds one entry per group and probability, whatever the input size.
+    ``positions`` gives the wanted places, counted from 0, for a number of
+    values.  Returns ``{group: (n, {place: value})}`` for the groups that have
+    values; it holds one entry per group and place, whatever the input size.
     """
     freq = (values.filter(F.col(value).isNotNull())
             .groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
@@ -101,25 +100,30 @@ def exact_quantiles(values: DataFrame, probs, group: str = "column", value: str
     try:
         spans = freq.groupBy("_g").agg(F.sum("_c").alias("n"), F.min("_v").alias("lo"),
                                        F.max("_v").alias("hi")).collect()
-        targets, positions = {}, {}
-        for row in spans:
-            n = int(row["n"])
-            for p in probs:
-                pos = p * (n - 1)
-                low, high = math.floor(pos), min(math.ceil(pos), n - 1)
-                positions[(row["_g"], p)] = (pos, low, high)
-                targets[(row["_g"], low)] = (row["lo"], row["hi"])
-                targets[(row["_g"], high)] = (row["lo"], row["hi"])
-        stats = _order_statistics(freq, targets, buckets, direct) if targets else {}
+        wanted = {row["_g"]: set(positions(int(row["n"]))) for row in spans}
+        targets = {(row["_g"], at): (row["lo"], row["hi"]) for row in spans for at in wanted[row["_g"]]}
+        found = _order_statistics(freq, targets, buckets, direct) if targets else {}
     finally:
         freq.unpersist()
+    return {row["_g"]: (int(row["n"]), {at: found[(row["_g"], at)] for at in wanted[row["_g"]]}) for row in spans}
+
+
+def exact_quantiles(values: DataFrame, probs, group: str = "column", value: str = "value",
+                    buckets: int = BUCKETS, direct: int = DIRECT_VALUES) -> dict:
+    """Per group, the quantiles at ``probs`` of the non-null double ``value``,
+    each interpolated linearly between the order statistics around position
+    ``p * (n - 1)`` counted from 0.  Returns ``{group: [q for p in probs]}``.
+    """
+    def around(n: int, p: float) -> tuple[int, int]:
+        return math.floor(p * (n - 1)), min(math.ceil(p * (n - 1)), n - 1)
+
+    found = exact_order_statistics(values, lambda n: [at for p in probs for at in around(n, p)],
+                                   group, value, buckets, direct)
     out = {}
-    for row in spans:
-        g, qs = row["_g"], []
+    for g, (n, stats) in found.items():
+        out[g] = []
         for p in probs:
-            pos, low, high = positions[(g, p)]
-            a, b = stats[(g, low)], stats[(g, high)]
-            frac = pos - low
-            qs.append(a if high == low else (1 - frac) * a + frac * b)
-        out[g] = qs
+            low, high = around(n, p)
+            frac = p * (n - 1) - low
+            out[g].append(stats[low] if high == low else (1 - frac) * stats[low] + frac * stats[high])
     return out

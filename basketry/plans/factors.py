@@ -111,3 +111,10 @@ SELECT * FROM (
                                            ORDER BY round(score, 9) DESC, item_id))::INTEGER
            AS rank, item_id, score FROM scored) WHERE rank <= 10
 """
+
+
+def fold_in_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias and factors for customers that the stored factor model does not know, from their train ratings."""
+    tr, _, _, _ = _ratings(spark, data_dir)
+    return M.fold_in_customers(tr, tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir),
+                               M.Scale(tr).mu)
