@@ -149,8 +149,9 @@ def run_factorization_job(spark: SparkSession, prep: Prepared, out_dir: str, n:
     if candidates not in ("unseen", "test_pairs"):
         raise ValueError(f"unknown candidates {candidates!r}")
     train_r = M.ratings(prep.train)
-    factor_reg, bias_reg = M.choose_regularization(prep.train)
+    factor_reg, bias_reg, level = M.choose_regularization(prep.train)
     users, items = M.train_factors(train_r, rank, passes, factor_reg, bias_reg, seed)
+    users = users.withColumn("bias", F.col("bias") + level)  # for the months to come, not the span that train sums up
     users.write.parquet(os.path.join(out_dir, "user_factors"))
     items.write.parquet(os.path.join(out_dir, "item_factors"))
     users = spark.read.parquet(os.path.join(out_dir, "user_factors"))

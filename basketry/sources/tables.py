@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pyarrow
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketry import schema as S
 
 
+# Most tasks that read the footers of a table's files.
+FOOTER_TASKS = 1000
+
+
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from the declared schema."""
 
@@ -19,10 +28,30 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
-    a = [(f.name, f.dataType) for f in actual.fields]
-    d = [(f.name, f.dataType) for f in declared.fields]
-    return a == d
+def _other_schemas(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """Rows (file, stored) for the files whose columns or types differ from ``declared``.
+
+    Tasks read the footers of the files they are dealt, so many files take no
+    longer on the driver than their names do.
+    """
+    wanted = [(f.name, f.dataType.simpleString()) for f in declared]
+
+    def check(batches):
+        for batch in batches:
+            files, schemas = [], []
+            for file in batch.column("file").to_pylist():
+                source, place = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+                with source.open_input_file(place) as opened:
+                    stored = from_arrow_schema(pyarrow.parquet.read_schema(opened), prefer_timestamp_ntz=True)
+                if [(f.name, f.dataType.simpleString()) for f in stored] != wanted:
+                    files.append(file)
+                    schemas.append(stored.simpleString())
+            yield pyarrow.RecordBatch.from_pydict({"file": pyarrow.array(files, pyarrow.string()),
+                                                   "stored": pyarrow.array(schemas, pyarrow.string())})
+
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    names = spark.createDataFrame([(file,) for file in files], "file string")
+    return names.repartition(min(len(files), FOOTER_TASKS) or 1).mapInArrow(check, "file string, stored string")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = False) -> DataFrame:
@@ -35,12 +64,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = F
     declared = S.TABLES[name]
     path = table_path(data_dir, name)
     if check:
-        for file in spark.read.parquet(path).inputFiles():
-            stored = spark.read.parquet(file).schema
-            if not _same_fields(stored, declared):
-                raise SchemaMismatch(
-                    f"{file}: stored schema {stored.simpleString()} differs from "
-                    f"declared {declared.simpleString()}")
+        other = _other_schemas(spark, path, declared).first()
+        if other:
+            raise SchemaMismatch(f"{other.file}: stored schema {other.stored} differs from "
+                                 f"declared {declared.simpleString()}")
     return spark.read.schema(declared).parquet(path)
 
 

@@ -48,14 +48,42 @@ def test_mf_cross_validate_checks(spark, sf001):
     rows = {r.fold: r for r in training.mf_cross_validate(spark, sf001).collect()}
     assert sorted(rows) == [0, 1, 2, 3, 4, 5]
     sizes = [rows[f].pairs for f in range(1, 6)]
-    assert max(sizes) - min(sizes) <= 0.01 * sum(sizes)
+    assert max(sizes) - min(sizes) <= 1
+    dealt = M.deal_folds(common.clean(spark, sf001), 5, training.SEED).cache()
+    for fold in range(1, 6):
+        train, held = (M.ratings(dealt.filter(side)) for side in (F.col("fold") != fold, F.col("fold") == fold))
+        mean = train.agg(F.avg("rating")).first()[0]
+        assert rows[fold].rmse <= 1.05 * _rmse(held.withColumn("m", F.lit(mean)), "m")
     assert rows[0].rmse == pytest.approx(np.mean([rows[f].rmse for f in range(1, 6)]))
     assert rows[0].rmse_std == pytest.approx(np.std([rows[f].rmse for f in range(1, 6)]))
 
 
+def test_folds_of_few_pairs_are_even(spark, sf0001):
+    sizes = [r["count"] for r in M.deal_folds(common.clean(spark, sf0001), 5, 42).select(
+        "customer_id", "item_id", "fold").distinct().groupBy("fold").count().collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_no_train_ratings_give_no_suggestions(spark, sf0001):
+    train, test = common.train_and_test(spark, sf0001)
+    none = M.ratings(train.limit(0))
+    recs = M.recommend_unseen(test, tables.products(spark, sf0001), none, tables.user_factors(spark, sf0001),
+                              tables.item_factors(spark, sf0001), M.Scale(none))
+    assert recs.count() == 0 and recs.columns == ["customer_id", "rank", "item_id", "score"]
+
+
 def test_factorization_job_checks(spark, sf001):
-    recs = jobs.factorization_job(spark, sf001).cache()
-    train, test = common.train_and_test(spark, sf001)
+    out = new_work_dir(spark, "factorization-test")
+    prep = jobs.prepare(spark, tables.invoice_lines(spark, sf001), out + "/prepared", top_n=None)
+    recs = jobs.run_factorization_job(spark, prep, out).cache()
+    train, test = prep.train, prep.test
+    users, items = (spark.read.parquet(f"{out}/{side}_factors") for side in ("user", "item"))
+    for side in (users, items):
+        assert side.filter("exists(factors, x -> abs(x) > 1e-6)").count() > side.count() / 2
+    held = M.ratings(test)
+    mean = M.ratings(train).agg(F.avg("rating")).first()[0]
+    assert M.rating_errors(M.predict(held, users, items, M.Scale(M.ratings(train)))).first().rmse \
+        < _rmse(held.withColumn("m", F.lit(mean)), "m")
     assert recs.join(train.select("customer_id", "item_id"), ["customer_id", "item_id"]).count() == 0
     tr = M.ratings(train)
     lo, hi = tr.agg(F.min("rating"), F.max("rating")).collect()[0]

@@ -172,3 +172,13 @@ def test_days_close_once_and_late_files_do_not_reopen_them(spark, tmp_path):
     assert [(r.item_id, r.units) for r in stream.daily_item_sales_table(spark, str(tmp_path)).collect()] == [("A", 2)]
     assert {r.invoice_id for r in stream.late_lines_table(spark, str(tmp_path)).collect()} == {"14", "16"}
     assert stream.clean_table(spark, str(tmp_path)).count() == 3
+
+
+def test_of_two_copies_in_a_batch_the_first_loaded_counts(spark, tmp_path):
+    # Made-up lines: the copy with the smaller number is loaded after its day closed.
+    late, early = [(n, "20", "A", "MUG", 2, t("2011-01-03 10:00"), 1.5, 1, "UK", t(loaded))
+                   for n, loaded in ((1, "2011-01-09 10:00"), (2, "2011-01-03 11:00"))]
+    job = stream.LineStreamJob(spark, str(tmp_path))
+    job(spark.createDataFrame([late, early], INVOICE_LINES), 0)
+    assert [(r.item_id, r.units) for r in stream.daily_item_sales_table(spark, str(tmp_path)).collect()] == [("A", 2)]
+    assert stream.late_lines_table(spark, str(tmp_path)) is None
