@@ -33,6 +33,8 @@ PARITY_BITS = 512
 PIVOTS = 6
 ENTRIES_A_SET = 16
 MEETING_COST = 50.0
+BLOCK_ENTRIES = 2_000_000
+BUCKET_SHINGLES = 3_000_000  # a set has fewer than three entries per shingle, so a bucket holds 72 MB at most on average
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -165,9 +167,8 @@ _ENTRY = T.StructType([T.StructField("entry", T.LongType()), T.StructField("set"
                        T.StructField("up", T.IntegerType()), T.StructField("skip", T.IntegerType())])
 
 
-def _entries(docs: DataFrame, likeness: Likeness, names: list[str], wanted: HashFilter | None = None) -> DataFrame:
-    """The index entries of all documents with an id, or the wanted ones: their set, how many it may leave out,
-    and whether they are for its own band (``up`` 0) or the next.  Equal sets count once in a partition."""
+def _entry_batches(likeness: Likeness, names: list[str], wanted: HashFilter | None = None):
+    """A function from batches of texts to batches of their index entries; see ``_entries``."""
     def compute(batches):
         seen = set()
         for batch in batches:
@@ -186,8 +187,55 @@ def _entries(docs: DataFrame, likeness: Likeness, names: list[str], wanted: Hash
                                "up": lambda: np.full(len(values[at]), up, np.int32), "skip": lambda: skip[rows[at]]}
                     yield pa.RecordBatch.from_pydict({n: pa.array(columns[n]()) for n in names})
 
-    schema = T.StructType([f for f in _ENTRY if f.name in names])
-    return _texts(docs).filter("doc_id is not null").select("text").mapInArrow(compute, schema)
+    return compute
+
+
+def _entries(docs: DataFrame, likeness: Likeness, wanted: HashFilter) -> DataFrame:
+    """The wanted index entries of all documents with an id: their set, how many it may leave out, and whether
+    they are for its own band (``up`` 0) or the next.  Equal sets count once in a partition."""
+    return _texts(docs).filter("doc_id is not null").select("text").mapInArrow(
+        _entry_batches(likeness, _ENTRY.names, wanted), _ENTRY)
+
+
+def _repeated_entries(docs: DataFrame, likeness: Likeness, buckets: int) -> DataFrame:
+    """Rows (entry) for index entries that occur more than once.
+
+    Nearly all entries occur once, so they travel as blocks of sorted numbers, dealt
+    to ``buckets`` by range, instead of one row each.  A block holds an entry twice
+    at most, however many sets have it.
+    """
+    entries = _entry_batches(likeness, ["entry"])
+
+    def pack(batches):
+        found, held = [], 0
+
+        def blocks() -> pa.RecordBatch:
+            values = np.sort(np.concatenate(found))
+            values = values[np.append([True, True], values[2:] != values[:-2])[:len(values)]]
+            bucket = (values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            cuts = np.flatnonzero(np.diff(bucket)) + 1
+            return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[np.append(0, cuts)].astype(np.int32)),
+                                               "block": pa.array([b.tobytes() for b in np.split(values, cuts)], pa.binary())})
+
+        for batch in entries(batches):
+            if len(batch):
+                found.append(batch.column(0).to_numpy().view(np.uint64))
+                held += len(batch)
+            if held > BLOCK_ENTRIES:
+                yield blocks()
+                found, held = [], 0
+        if found:
+            yield blocks()
+
+    def repeated(batches):
+        blocks = [np.frombuffer(block.as_buffer(), np.uint64) for batch in batches for block in batch.column(0)]
+        values = np.sort(np.concatenate(blocks)) if blocks else np.zeros(0, np.uint64)
+        values = np.unique(values[1:][values[1:] == values[:-1]]).view(np.int64)
+        for start in range(0, len(values), BLOCK_ENTRIES):
+            yield pa.RecordBatch.from_arrays([pa.array(values[start:start + BLOCK_ENTRIES])], ["entry"])
+
+    packed = _texts(docs).filter("doc_id is not null").select("text").mapInArrow(pack, "bucket int, block binary")
+    return packed.repartitionById(buckets, F.col("bucket")).select("block").mapInArrow(repeated, "entry long")
 
 
 class HashFilter:
@@ -220,14 +268,14 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _shared_entries(docs: DataFrame, likeness: Likeness, documents: int) -> DataFrame:
+def _shared_entries(docs: DataFrame, likeness: Likeness, documents: int, shingles: int) -> DataFrame:
     """Rows (entry, set) for entries that different sets have in common, without those a set may leave out.
 
     All sets order their entries by how common they are, so two similar sets,
     which have more entries in common than either leaves out, keep the rarest.
     """
-    repeated = _entries(docs, likeness, ["entry"]).groupBy("entry").agg(F.count("*").alias("times")).filter("times > 1")
-    own = _entries(docs, likeness, _ENTRY.names, HashFilter(repeated, "entry", ENTRIES_A_SET * documents))
+    repeated = _repeated_entries(docs, likeness, 1 + shingles // BUCKET_SHINGLES)
+    own = _entries(docs, likeness, HashFilter(repeated, "entry", ENTRIES_A_SET * documents))
     # Of two similar sets, the larger one is in its own band, so entries of smaller ones only are not needed.
     met = own.groupBy("entry").agg(F.count("*").alias("sets"), F.min("up").alias("lowest"), F.min("set").alias("a"),
                                    F.max("set").alias("b")).filter("a <> b and lowest = 0").select("entry", "sets")
@@ -312,7 +360,8 @@ def link_sets(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """
     index = _stored(_index_rows(docs, likeness), "set-index")
     usable = index.filter("n_shingles > 0 and doc_id is not null")
-    entries = materialize(_shared_entries(docs, likeness, usable.count()))
+    documents, shingles = usable.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    entries = materialize(_shared_entries(docs, likeness, documents, shingles))
     wanted = entries.select("set").distinct()
     sets = _stored(_whole_sets(docs, usable, wanted, likeness), "whole-sets")
     traits = materialize(usable.select("set", F.col("n_shingles").alias("size"), "parity").join(wanted, "set")
