@@ -7,6 +7,8 @@ written to the shared folder and read by the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,20 @@ from basketry.llm import decontamination, jaccard_join, mixing, quality, queries
 from basketry.session import new_work_dir
 
 
+def plain_names(docs: DataFrame, *needed: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with only the needed columns under their own names, and a function that restores all columns.
+
+    Documents may have columns of any name, also such that a stage uses itself.
+    """
+    names = [name if name in needed else f"other_{i}" for i, name in enumerate(docs.columns)]
+    return docs.toDF(*names), lambda kept: kept.select(*names).toDF(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules score well; the rules are learned from the labelled ones."""
+    docs, restored = plain_names(docs, "doc_id", "text")
     model = queries.quality_model(spark, docs, data_dir)
-    statistics = quality.with_statistics(docs)
-    return statistics.filter(model.probability() >= queries.GOOD_QUALITY).select(*docs.columns)
+    return restored(quality.with_statistics(docs).filter(model.probability() >= queries.GOOD_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,31 +38,34 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that share an id are told apart by their sets of shingles.  Those without words or id all stay.
     """
+    docs, restored = plain_names(docs, "doc_id", "text")
     groups = materialize(jaccard_join.link_sets(docs).filter("doc_id is not null"))
     shared = materialize(groups.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"))
     copies = groups.filter("component_id <> doc_id").select("doc_id")
     single = docs.join(copies.union(shared).distinct(), "doc_id", "left_anti").select(*docs.columns)
     if shared.isEmpty():
-        return single
+        return restored(single)
     first = groups.filter("n_shingles > 0 and component_id = doc_id").join(shared, "doc_id").groupBy("doc_id", "group").agg(
         F.min("set").alias("set"))
     named = jaccard_join.set_names(docs.join(shared, "doc_id", "left_semi").select(*docs.columns))
     kept = named.join(first, ["doc_id", "set"], "left_semi").dropDuplicates(["doc_id", "set"])
     wordless = named.join(groups.filter("n_shingles = 0").select("doc_id", "set").distinct(), ["doc_id", "set"], "left_semi")
-    return single.union(kept.select(*docs.columns)).union(wordless.select(*docs.columns))
+    return restored(single.union(kept.select(*docs.columns)).union(wordless.select(*docs.columns)))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages they share with the benchmark."""
+    docs, restored = plain_names(docs, "doc_id", "text", "n_chars")
     clean = decontamination.remove_hits(docs, queries.read(spark, data_dir, "benchmark"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return restored(clean.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them."""
+    docs, restored = plain_names(docs, "doc_id", "text", "source")
     sizes = materialize(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     taken = mixing.with_copies(docs, mixing.plan(sizes)).filter("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    return restored(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
 
 
 def write_training_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
