@@ -33,7 +33,7 @@ PARITY_BITS = 512
 PIVOTS = 6
 ENTRIES_A_SET = 16
 MEETING_COST = 50.0
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
 BUCKET_SHINGLES = 3_000_000  # a set has fewer than three entries per shingle, so a bucket holds 72 MB at most on average
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -292,17 +292,17 @@ def _whole_sets(docs: DataFrame, index: DataFrame, wanted: DataFrame, likeness:
     schema = T.StructType([T.StructField("doc_id", index.schema["doc_id"].dataType), T.StructField("set", T.LongType()),
                            T.StructField("shingles", T.BinaryType())])
 
-    def keep(batches):
+    def cut(batches):
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(batch.column("id_hash").to_numpy())))
-
-    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
-        sets = shingle_sets(batch.column("text"), likeness.words)
-        return [_names(sets), pa.array([s.tobytes() for s in sets], pa.binary())]
+            batch = batch.filter(pa.array(may_hold(batch.column("id_hash").to_numpy())))
+            for first, end in w.row_slices(batch.column("text")):
+                part = batch.slice(first, end - first)
+                sets = shingle_sets(part.column("text"), likeness.words)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), _names(sets), pa.array([s.tobytes() for s in sets], pa.binary())], schema.names)
 
-    rows = _texts(docs).withColumn("id_hash", F.xxhash64("doc_id"))
-    rows = add_columns(rows.mapInArrow(keep, rows.schema), "text", T.StructType(schema.fields[1:]), cut)
-    return (rows.select("doc_id", "set", "shingles").join(holders.select("doc_id", "set"), ["doc_id", "set"])
+    rows = _texts(docs).withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(cut, schema)
+    return (rows.join(holders.select("doc_id", "set"), ["doc_id", "set"])
             .dropDuplicates(["set"]).select("set", "shingles"))
 
 
