@@ -93,9 +93,15 @@ def _candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int,
     return [s for s in spans if all(s[2] <= b[1] or s[1] >= b[2] for b in base)]
 
 
-def _before(text: str, start: int) -> str:
-    """The two words in front of a place, in lower case."""
-    return " ".join(_WORD.findall(text[max(0, start - 60):start])[-2:]).lower()
+def _before(text: str, starts: list[int]) -> list[str]:
+    """The two words in front of each place, in lower case, however far away they are."""
+    words = [found.span() for found in _WORD.finditer(text)] if starts else []
+    firsts = [first for first, _ in words]
+    before = []
+    for start in starts:
+        at = bisect_left(firsts, start)
+        before.append(" ".join(text[a:min(b, start)] for a, b in words[max(0, at - 2):at]).lower())
+    return before
 
 
 def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -106,8 +112,9 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
             value = value or ""
             sure = base_spans(value)
             other = _candidates(value, sure)
+            before = iter(_before(value, [start for _, start, _ in sure + other]))
             for out, spans in ((base, sure), (maybe, other)):
-                out.append([{"kind": k, "start": a, "end": b, "before": _before(value, a), "value": value[a:b]}
+                out.append([{"kind": k, "start": a, "end": b, "before": next(before), "value": value[a:b]}
                             for k, a, b in spans])
         span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("before", pa.string()),
                           ("value", pa.string())])

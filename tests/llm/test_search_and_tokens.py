@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from basketry.llm import byte_pairs, lexical_search, prefix_trie, tokens
+from basketry.llm import byte_pairs, lexical_search, personal_data, prefix_trie, tokens
 from tests.llm.test_operators import ODD, SCHEMA, prose
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -163,3 +163,8 @@ def test_merges_keep_their_order_under_any_ranks():
         texts = [t for t in texts if t.encode() not in ranks]
         merged = byte_pairs.MergeReplay(ranks).merge([t.encode() for t in texts])
         assert [np.frombuffer(ids, np.uint32).tolist() for ids in merged] == [plain.encode_ordinary(t) for t in texts]
+
+
+def test_words_before_an_identifier_may_be_far_away():
+    text = "Please Call her" + " -" * 90 + " 5551234, or her9"
+    assert personal_data._before(text, [text.index("555"), 0, 3, len(text) - 1]) == ["call her", "", "ple", "or her"]
