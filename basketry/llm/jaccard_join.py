@@ -33,6 +33,7 @@ PARITY_BITS = 512
 PIVOTS = 6
 ENTRIES_A_SET = 16
 MEETING_COST = 50.0
+CROWD = 64  # sets under one entry, above which only those that share a rare shingle meet
 BLOCK_ENTRIES = 1_000_000
 BUCKET_SHINGLES = 3_000_000  # a set has fewer than three entries per shingle, so a bucket holds 72 MB at most on average
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -334,6 +335,33 @@ def _still_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(placed.join(mixed.select("entry"), "entry"))
 
 
+def _rare_shingles(sets: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Rows (entry, set): the rarest shingles of each set in ``members``, where other sets have them too.
+
+    All sets order their shingles by how many of the sets hold them.  Each keeps
+    as many as it can lack in a similar set and one more, so two similar sets
+    keep one in common, while a passage that they share with many others is left out.
+    """
+    wanted = HashFilter(members, "set", members.count())
+
+    def spread(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted(batch.column("set").to_numpy())))
+            found = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
+            if found:
+                sizes = np.array([len(f) for f in found])
+                kept = sizes - -(-sizes * likeness.percent // 100) + 1
+                yield pa.RecordBatch.from_pydict({
+                    "entry": pa.array(np.concatenate(found)), "set": pa.array(np.repeat(batch.column("set").to_numpy(), sizes)),
+                    "kept": pa.array(np.repeat(kept, sizes))})
+
+    listed = sets.select("set", "shingles").mapInArrow(spread, "entry long, set long, kept long")
+    holders = listed.groupBy("entry").agg(F.count(F.lit(1)).alias("sets"))
+    rare_first = W.partitionBy("set").orderBy("sets", "entry")
+    return (listed.join(holders, "entry").withColumn("place", F.row_number().over(rare_first))
+            .filter("place <= kept and sets > 1").select("entry", "set"))
+
+
 def set_names(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with ``set``, the name of each text's set of shingles."""
     return add_columns(docs, "text", T.StructType([T.StructField("set", T.LongType())]),
@@ -356,7 +384,9 @@ def link_sets(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     Copies must not all meet each other.  First every set meets the smallest and
     the largest set under each of its entries, then, while it is in another group,
     a few more; that joins nearly all groups however large they are.  Last, every
-    two sets under one entry that are still in different groups meet.
+    two sets under one entry that are still in different groups meet.  Where those
+    are many, as different texts with one passage in common are, they meet under
+    their rarest shingles instead.
     """
     index = _stored(_index_rows(docs, likeness), "set-index")
     usable = index.filter("n_shingles > 0 and doc_id is not null")
@@ -383,6 +413,11 @@ def link_sets(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     groups = components(groups.toDF("a", "b").union(verified(few)))  # a group is a star of links, so few steps remain
 
     apart = materialize(_still_apart(apart, groups).join(traits, "set"))
+    crowded = apart.groupBy("entry").agg(F.count(F.lit(1)).alias("sets")).filter(F.col("sets") > CROWD).select("entry")
+    members = materialize(apart.join(crowded, "entry", "left_semi").drop("entry").dropDuplicates(["set"]))
+    if not members.isEmpty():
+        rare = _rare_shingles(sets, members, likeness).join(members, "set")
+        apart = materialize(apart.join(crowded, "entry", "left_anti").unionByName(rare))
     rest = apart.alias("a").join(apart.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.set") < F.col("b.set"))
                                  & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", likeness))
     rest = rest.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
