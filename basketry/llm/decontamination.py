@@ -21,7 +21,7 @@ from basketry.llm import words as w
 from basketry.llm.rows import add_columns, column
 
 WINDOW = 10
-BLOCK_CHARS = 20_000_000
+BLOCK_BYTES = 16_000_000  # of benchmark text, held by every Python worker as some 80 MB
 _FILTER_BITS = 22
 
 _HITS = T.StructType([
@@ -33,37 +33,48 @@ _HITS = T.StructType([
 
 
 class Windows:
-    """The windows of some benchmark items, by length and hash."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int) -> None:
-        text = w.texts(pa.array([t for _, t in items], pa.string())).lower()
-        found = w.find_words(text, w.LETTERS_DIGITS)
-        hashes = w.hash_spans(text.data, found.starts, found.ends)
-        self.items: dict[int, dict[bytes, set[str]]] = defaultdict(dict)
-        of_length: dict[int, set[int]] = defaultdict(set)
-        borders = np.searchsorted(found.rows, np.arange(len(items) + 1))
-        for (name, _), a, b in zip(items, borders, borders[1:]):
-            size = int(min(window, b - a))
-            for k, h in enumerate(w.ngram_hashes(hashes[a:b], size).tolist() if size else []):
-                self.items[h].setdefault(window_text(text, found, a + k, size), set()).add(name)
-                of_length[size].add(h)
-        self.hashes = {n: np.array(sorted(h), dtype=np.uint64) for n, h in sorted(of_length.items())}
+    """The windows of some benchmark items: their hashes in order, by length, and where in the items each begins.
+
+    The items' words are kept once.  That takes less than 14 bytes for each byte of text, usually about 5.
+    """
+
+    def __init__(self, names: pa.Array, texts: pa.Array, window: int) -> None:
+        self.names = names
+        self.text = w.texts(texts).lower()
+        found = w.find_words(self.text, w.LETTERS_DIGITS)
+        hashes = w.hash_spans(self.text.data, found.starts, found.ends)
+        sizes = np.minimum(np.bincount(found.rows, minlength=len(names)), window)
+        self.places: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            grams = w.ngram_hashes(hashes, size)
+            rows = found.rows[:len(grams)]
+            firsts = np.flatnonzero((sizes[rows] == size) & (rows == found.rows[size - 1:]))
+            firsts = firsts[np.argsort(grams[firsts])]
+            self.places[size] = grams[firsts], firsts.astype(np.uint32)
+        self.found = w.Words(*[x.astype(np.uint32) for x in found])
+
+    def _items_with(self, words: bytes, firsts: np.ndarray, size: int) -> set[str]:
+        return {self.names[int(self.found.rows[k])].as_py() for k in firsts.tolist()
+                if window_text(self.text, self.found, k, size) == words}
 
     def scan(self, text: w.Texts, found: w.Words, hashes: np.ndarray, covered: np.ndarray,
              items: dict[int, set[str]]) -> None:
         """Mark words inside a window as ``covered`` and add the items met in each row."""
-        for size, known in self.hashes.items():
+        for size, (known, firsts) in self.places.items():
             grams = w.ngram_hashes(hashes, size)
             maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
             maybe[known >> np.uint64(64 - _FILTER_BITS)] = True
             at = np.flatnonzero(maybe[grams >> np.uint64(64 - _FILTER_BITS)])
             at = at[found.rows[at] == found.rows[at + size - 1]]
-            place = np.minimum(np.searchsorted(known, grams[at]), len(known) - 1)
-            for k in at[known[place] == grams[at]]:
-                names = self.items[int(grams[k])].get(window_text(text, found, k, size))
-                if names:
+            low, high = (np.searchsorted(known, grams[at], side) for side in ("left", "right"))
+            met: dict[bytes, set[str]] = {}
+            for k, a, b in zip(at[low < high], low[low < high], high[low < high]):
+                words = window_text(text, found, k, size)
+                if words not in met:
+                    met[words] = self._items_with(words, firsts[a:b], size)
+                if met[words]:
                     covered[k:k + size] = True
-                    items[int(found.rows[k])] |= names
+                    items[int(found.rows[k])] |= met[words]
 
 
 def window_text(text: w.Texts, found: w.Words, first: int, size: int) -> bytes:
@@ -72,19 +83,19 @@ def window_text(text: w.Texts, found: w.Words, first: int, size: int) -> bytes:
                      for a, b in zip(found.starts[first:first + size], found.ends[first:first + size]))
 
 
-def _blocks(benchmark: DataFrame, window: int, block_chars: int) -> Iterator[Windows]:
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Windows]:
     """Windows of all items, a bounded amount of benchmark text at a time."""
     rows = benchmark.select(column("item_id").cast("string").alias("item"), column("text").alias("text")).filter(
-        "item is not null and text is not null")
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // block_chars
+        "item is not null and text is not null").distinct()
+    size = rows.agg(F.sum(F.octet_length("item") + F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // block_bytes
     for k in range(blocks):
-        part = rows.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
-        yield Windows([tuple(r) for r in part.collect()], window)
+        part = rows.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow().combine_chunks()
+        yield Windows(*[pa.concat_arrays(part.column(c).chunks or [pa.array([], pa.string())]) for c in ("item", "text")], window)
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW,
-              block_chars: int = BLOCK_CHARS) -> DataFrame:
+              block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_spans`` and ``items``.
 
     Spans count words: first one, and the one after the last.  An item shorter
@@ -92,7 +103,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", window:
     Null and empty documents have no words and no hits.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in {f.lower() for f in _HITS.names}])
-    for number, windows in enumerate(_blocks(benchmark, window, block_chars)):
+    for number, windows in enumerate(_blocks(benchmark, window, block_bytes)):
         shared = docs.sparkSession.sparkContext.broadcast(windows)
         earlier = number > 0
 
@@ -140,14 +151,14 @@ def hit_words(spans: Column) -> Column:
 
 
 def remove_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW,
-                block_chars: int = BLOCK_CHARS) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` without the benchmark passages in their texts.
 
     Each passage is replaced by a line break, again until no window is left.
     Documents of which no word remains are removed; those that held no word
     before stay.
     """
-    for number, windows in enumerate(_blocks(benchmark, window, block_chars)):
+    for number, windows in enumerate(_blocks(benchmark, window, block_bytes)):
         shared = docs.sparkSession.sparkContext.broadcast(windows)
 
         def compute(batch: pa.RecordBatch, shared=shared) -> list[pa.Array]:

@@ -190,8 +190,8 @@ def test_benchmark_passages_are_found_and_removed(spark, odd, empty):
                                       "item_id string, text string")
     docs = spark.createDataFrame([(1, prose(51, 50) + " " + item.upper() + " " + prose(52, 50)), (2, prose(53, 50)),
                                   (3, "Tiny, item!"), (4, None), (5, "tiny tiny item item")], "doc_id long, text string")
-    for chars in (10**6, 100):  # one block of the benchmark, and several
-        hits = {r.doc_id: r for r in decontamination.find_hits(docs, benchmark, block_chars=chars).withColumn(
+    for size in (10**6, 100):  # one block of the benchmark, and several
+        hits = {r.doc_id: r for r in decontamination.find_hits(docs, benchmark, block_bytes=size).withColumn(
             "n_hit", decontamination.hit_words(F.col("hit_spans"))).collect()}
         assert [hits[i].n_hit for i in range(1, 6)] == [30, 0, 2, 0, 2]
         assert hits[1]["items"] == ["b1"] and hits[3]["items"] == ["b2"]
