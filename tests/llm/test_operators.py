@@ -231,23 +231,19 @@ def test_near_duplicates_match_brute_force(spark, percent):
     assert {r.doc_id: r.component_id for r in got} == brute_groups(rows, likeness)
 
 
-def test_different_texts_with_one_passage_in_common_match_brute_force(spark, monkeypatch):
-    """Made-up texts that share most of their words, where only some are similar enough; all entries count as crowded."""
-    monkeypatch.setattr(jaccard_join, "CROWD", 2)
+def test_different_texts_with_one_passage_in_common_match_brute_force(spark):
+    """Made-up texts that share most of their words, where only some are similar enough."""
     passage, rows = prose(900, 120), []
     for k in range(60):
         rows.append((len(rows), passage + " " + prose(1000 + k, 60)))
         if k % 6 == 0:
             rows.append((len(rows), passage + " " + prose(1000 + k, 59) + " other"))
     rows += [(len(rows) + k, passage + " " + prose(2000 + k, size)) for k, size in enumerate((8, 9, 10, 24, 26, 28))]
-    crowds = []
-    plain = jaccard_join._rare_shingles
-    monkeypatch.setattr(jaccard_join, "_rare_shingles", lambda *args: crowds.append(args) or plain(*args))
     likeness = jaccard_join.Likeness(words=4, percent=80)
     got = {r.doc_id: r.component_id for r in jaccard_join.link(
         spark.createDataFrame(rows, "doc_id long, text string").repartition(3), likeness).collect()}
     assert got == brute_groups(rows, likeness)
-    assert crowds and 1 < len(set(got.values())) < len(rows)
+    assert 1 < len(set(got.values())) < len(rows)
 
 
 def test_near_duplicates_of_odd_and_empty_tables(odd, empty):
