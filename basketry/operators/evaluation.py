@@ -12,31 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.frames import scalar
+from basketry.functions.frames import materialize, scalar
 from basketry.functions.histogram import equal_width_histogram
 
 DEFAULT_KS = (1, 5, 10, 15, 20)
 
 
-def _per_user_at_ks(recs: DataFrame, truth: DataFrame, ks) -> DataFrame:
+def _per_user_at_ks(recs: DataFrame, truth: DataFrame, ks, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each customer's metrics at every K, for every value of the ``by`` columns of the lists."""
     ks = sorted(int(k) for k in ks)
     truth = truth.select("customer_id", "item_id").distinct()
     sizes = truth.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n_truth"))
     listed = (recs.filter(F.col("rank") <= ks[-1])
-              .select("customer_id", "rank", "item_id")
+              .select(*by, "customer_id", "rank", "item_id")
               .join(truth.withColumn("_hit", F.lit(1)), ["customer_id", "item_id"], "left"))
     # each listed item counts towards every K at or above its rank; a generator,
     # not a join against the K values
-    at_k = listed.select("customer_id", F.coalesce("_hit", F.lit(0)).alias("_hit"),
+    at_k = listed.select(*by, "customer_id", F.coalesce("_hit", F.lit(0)).alias("_hit"),
                          F.explode(F.filter(F.array(*[F.lit(k) for k in ks]),
                                             lambda k: k >= F.col("rank"))).alias("k"))
-    per_user = (at_k.groupBy("k", "customer_id")
+    per_user = (at_k.groupBy(*by, "k", "customer_id")
                 .agg(F.count(F.lit(1)).alias("_listed"), F.sum("_hit").alias("_hits"))
                 .join(sizes, "customer_id", "inner"))
     p = F.col("_hits") / F.col("_listed")
     r = F.col("_hits") / F.col("_n_truth")
     return per_user.select(
-        F.col("k").cast("int").alias("k"), "customer_id", p.alias("precision"),
+        *by, F.col("k").cast("int").alias("k"), "customer_id", p.alias("precision"),
         r.alias("recall"),
         F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0)).alias("f1"))
 
@@ -58,6 +59,27 @@ def metrics_at_multiple_k(recs: DataFrame, truth: DataFrame, ks=DEFAULT_KS) -> D
         F.coalesce("num_users", F.lit(0)).cast("bigint").alias("num_users"))
 
 
+def paired_comparison(lists: DataFrame, truth: DataFrame, ks=DEFAULT_KS) -> DataFrame:
+    """How the F1 of every two models differs on customers that both serve, for every K.
+
+    Pairs name the smaller model first.  ``mean_diff`` is above 0 where that one is
+    better, and ``std_error`` its standard error; they are null without enough customers.
+    """
+    f1 = materialize(_per_user_at_ks(lists, truth, ks, ("model",)).select("model", "k", "customer_id", "f1"))
+    both = (f1.select(F.col("model").alias("model_a"), "k", "customer_id", F.col("f1").alias("a"))
+            .join(f1.select(F.col("model").alias("model_b"), "k", "customer_id", F.col("f1").alias("b")), ["k", "customer_id"])
+            .filter("model_a < model_b").withColumn("diff", F.round(F.col("a") - F.col("b"), 9)))
+    found = both.groupBy("model_a", "model_b", "k").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("diff") > 0).alias("wins_a"),
+        F.count_if(F.col("diff") < 0).alias("wins_b"), F.avg("diff").alias("mean_diff"),
+        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("diff") / F.sqrt(F.count(F.lit(1)))).alias("std_error"))
+    models = lists.agg(F.collect_set("model").alias("models"))
+    pairs = (models.select("models", F.explode("models").alias("model_a"))
+             .select("model_a", F.explode(F.filter("models", lambda m: m > F.col("model_a"))).alias("model_b"))
+             .select("*", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")))
+    return pairs.join(found, ["model_a", "model_b", "k"], "left").fillna(0, ["customers", "wins_a", "wins_b"])
+
+
 def metrics_at_k(recs: DataFrame, truth: DataFrame, k: int = 10) -> DataFrame:
     return metrics_at_multiple_k(recs, truth, [k])
 

@@ -97,6 +97,32 @@ SELECT '{m}' AS model, mk.*,
     for m in MODELS)
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one stored recommender really beats another, on the customers that both serve."""
+    return E.paired_comparison(tables.recommendation_lists(spark, data_dir), _truth(spark, data_dir))
+
+
+PAIRED_MODEL_COMPARISON_SQL = CLEAN_LINES_SQL + f""",
+truth AS (SELECT DISTINCT customer_id, item_id FROM test),
+sizes AS (SELECT customer_id, count(*) AS n FROM truth GROUP BY customer_id),
+ks(k) AS (VALUES {_KS}),
+counted AS (
+  SELECT l.model, ks.k, l.customer_id, count(*) AS listed, count(t.item_id) AS hits
+  FROM recommendation_lists l JOIN ks ON l.rank <= ks.k LEFT JOIN truth t USING (customer_id, item_id) GROUP BY ALL),
+scored AS (SELECT model, k, customer_id, 2 * hits / (listed + n) AS f1 FROM counted JOIN sizes USING (customer_id)),
+diffs AS (
+  SELECT a.model AS model_a, b.model AS model_b, k, round(a.f1 - b.f1, 9) AS diff
+  FROM scored a JOIN scored b USING (k, customer_id) WHERE a.model < b.model),
+models AS (SELECT DISTINCT model FROM recommendation_lists)
+SELECT a.model AS model_a, b.model AS model_b, ks.k::INTEGER AS k, count(diff) AS customers,
+       count(*) FILTER (diff > 0) AS wins_a, count(*) FILTER (diff < 0) AS wins_b,
+       avg(diff) AS mean_diff, stddev_samp(diff) / sqrt(count(diff)) AS std_error
+FROM models a JOIN models b ON a.model < b.model CROSS JOIN ks
+LEFT JOIN diffs d ON d.model_a = a.model AND d.model_b = b.model AND d.k = ks.k
+GROUP BY ALL
+"""
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.catalog_coverage(tables.recommendation_lists(spark, data_dir, "factorization"),
                               tables.products(spark, data_dir))

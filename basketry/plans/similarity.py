@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, similarity as V
 from basketry.operators.evaluation import described
+from basketry.operators.new_items import fold_in_items as fold_in
 from basketry.plans.common import CLEAN_LINES_SQL, clean, histories, train_and_test
 from basketry.plans.evaluation import CATALOG_SQL
 from basketry.sources import tables
@@ -175,3 +176,33 @@ def embedding_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.approx_similar_items(tables.item_vectors(spark, data_dir), 10)
+
+
+def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for sold items that the stored vector model does not know, from the items on their invoices."""
+    return fold_in(clean(spark, data_dir), tables.item_vectors(spark, data_dir))
+
+
+FOLD_IN_ITEMS_SQL = CLEAN_LINES_SQL + """,
+known AS (
+  SELECT item_id, vector::DOUBLE[] AS v, sqrt(list_dot_product(vector::DOUBLE[], vector::DOUBLE[])) AS length
+  FROM item_vectors
+  WHERE len(list_filter(vector, lambda x: x IS NULL OR NOT isfinite(x))) = 0 AND len(list_filter(vector, lambda x: x <> 0)) > 0),
+sold AS (SELECT DISTINCT invoice_id, item_id FROM clean),
+old AS (SELECT * FROM sold SEMI JOIN known USING (item_id)),
+together AS (
+  SELECT n.item_id, o.item_id AS known_id, invoice_id
+  FROM (SELECT * FROM sold ANTI JOIN known USING (item_id)) n JOIN old o USING (invoice_id)),
+weights AS (
+  SELECT t.item_id, t.known_id, count(*) / any_value(s.n) AS weight
+  FROM together t JOIN (SELECT item_id, count(*) AS n FROM old GROUP BY item_id) s ON s.item_id = t.known_id GROUP BY ALL),
+entries AS (
+  SELECT item_id, place, sum(weight * x) AS x FROM (
+    SELECT w.item_id, w.weight / k.length AS weight, unnest(k.v) AS x, unnest(range(len(k.v))) AS place
+    FROM weights w JOIN known k ON k.item_id = w.known_id) GROUP BY ALL),
+summed AS (SELECT item_id, list(x ORDER BY place) AS v, sqrt(sum(x * x)) AS length FROM entries GROUP BY item_id)
+SELECT item_id, (SELECT count(DISTINCT invoice_id) FROM together t WHERE t.item_id = s.item_id) AS invoices,
+       (SELECT count(*) FROM weights w WHERE w.item_id = s.item_id) AS known_items,
+       list_transform(v, lambda x: x / length) AS vector
+FROM summed s
+"""
