@@ -46,19 +46,34 @@ def user_metrics_at_k(recs: DataFrame, truth: DataFrame, k: int = 10) -> DataFra
     return _per_user_at_ks(recs, truth, [k]).drop("k")
 
 
-def metrics_at_multiple_k(recs: DataFrame, truth: DataFrame, ks=DEFAULT_KS) -> DataFrame:
-    """Mean precision, recall and F1 per K, every K present (zeros without users)."""
-    spark = recs.sparkSession
-    per_user = _per_user_at_ks(recs, truth, ks)
-    means = per_user.groupBy("k").agg(
+def _means(per_user: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Mean precision, recall and F1 for every row of ``wanted`` (zeros without users)."""
+    keys = wanted.columns
+    means = per_user.groupBy(*keys).agg(
         F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),
         F.avg("f1").alias("f1"), F.count(F.lit(1)).alias("num_users"))
-    all_k = spark.createDataFrame([(int(k),) for k in ks], "k int")
-    return all_k.join(means, "k", "left").select(
-        "k", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")],
+    return wanted.join(means, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")],
         F.coalesce("num_users", F.lit(0)).cast("bigint").alias("num_users"))
 
 
+def metrics_at_multiple_k(recs: DataFrame, truth: DataFrame, ks=DEFAULT_KS) -> DataFrame:
+    """Mean precision, recall and F1 per K, every K present (zeros without users)."""
+    return _means(_per_user_at_ks(recs, truth, ks),
+                  recs.sparkSession.createDataFrame([(int(k),) for k in ks], "k int"))
+
+
+def compare_models(lists: DataFrame, truth: DataFrame, catalog: DataFrame, models, ks=DEFAULT_KS) -> DataFrame:
+    """Mean metrics at every K and catalog coverage of each named model, from one pass over all lists."""
+    lists = lists.filter(F.col("model").isin(*models))
+    wanted = lists.sparkSession.createDataFrame([(m, int(k)) for m in models for k in ks], "model string, k int")
+    reached = lists.groupBy("model").agg(F.count_distinct("item_id").alias("_recommended"))
+    size = scalar(catalog.agg(F.count(F.lit(1)).cast("double").alias("n")), "n")
+    coverage = F.try_divide(100.0 * F.coalesce("_recommended", F.lit(0)), size)
+    return (_means(_per_user_at_ks(lists, truth, ks, ("model",)), wanted).join(reached, "model", "left")
+            .withColumn("coverage", coverage).drop("_recommended"))
+
+
 def paired_comparison(lists: DataFrame, truth: DataFrame, ks=DEFAULT_KS) -> DataFrame:
     """How the F1 of every two models differs on customers that both serve, for every K.
 

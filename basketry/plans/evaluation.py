@@ -76,17 +76,8 @@ METRICS_AT_MULTIPLE_K_SQL = _PER_USER_SQL.format(ks=_KS, model="rules") + "SELEC
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics at each K and catalog coverage, side by side for the three models."""
-    lists = tables.recommendation_lists(spark, data_dir)
-    truth = _truth(spark, data_dir)
-    catalog = tables.products(spark, data_dir)
-    out = None
-    for model in MODELS:
-        recs = lists.filter(F.col("model") == model)
-        cov = E.catalog_coverage(recs, catalog).select("coverage").scalar()
-        part = (E.metrics_at_multiple_k(recs, truth)
-                .select(F.lit(model).alias("model"), "*", cov.alias("coverage")))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return E.compare_models(tables.recommendation_lists(spark, data_dir), _truth(spark, data_dir),
+                            tables.products(spark, data_dir), MODELS)
 
 
 MODEL_COMPARISON_SQL = " UNION ALL ".join(
