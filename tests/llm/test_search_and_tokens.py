@@ -10,8 +10,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from basketry.llm import byte_pairs, lexical_search, personal_data, prefix_trie, tokens
 from tests.llm.test_operators import ODD, SCHEMA, prose
@@ -67,6 +69,16 @@ def test_search_ranks_like_scoring_every_document(spark, tmp_path):
     assert [list(zip(ids.tolist(), scores.tolist())) for scores, ids in task.best] == [ranked(docs, q, 5) for q in texts.values()]
 
 
+def test_index_files_hold_few_segments_together(spark, tmp_path):
+    text = F.expr("array_join(transform(sequence(1, 50000), n -> string(xxhash64(n, id))), ' ')")
+    docs = spark.range(0, 50, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    lexical_search.build_index(docs, str(tmp_path / "index"))
+    for kind in ("lists", "segments"):
+        files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index" / kind).glob("*.parquet")]
+        assert sum(f.num_rows for f in files) > 4
+        assert max(f.row_group(k).total_byte_size for f in files for k in range(f.num_row_groups)) <= 3 * lexical_search.SEGMENT_BYTES
+
+
 def test_joint_bounds_are_tighter_than_single_ones():
     index = lexical_search.Index("", 1, 1, (3, 4))
     task = lexical_search._Search(index, np.array([3, 4, 5], np.uint64), np.ones(3), [], 1)
