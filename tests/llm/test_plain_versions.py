@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, fingerprints, mixing, personal_data
+from basketry.llm import decontamination, fingerprints, mixing, personal_data, queries
 
 WORDS = ["ka", "Lo", "mi", "tu", "Ser", "van", "É", "7"]
 
@@ -105,6 +105,16 @@ def test_personal_data_of_usual_forms(spark):
     assert got == {k: plain_personal_data(text) for k, text in docs}
 
 
+def test_counts_of_personal_data_leave_out_what_only_its_context_gives_away(spark, tmp_path):
+    """Numbers are made up."""
+    texts = [f"Please call me at +49 30 1234{k:03d} today." for k in range(30)] + [
+        f"Please call me at 030 9876{k:03d} today." for k in range(5)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert all(found[k].spans.startswith("phone:18:") for k in range(35))
+    assert [found[k].n_phone for k in range(35)] == [1] * 30 + [0] * 5
+
+
 def test_fingerprints_are_equal_for_the_same_paragraphs_only(spark):
     rng = random.Random(8)
     docs = [(k, "\n".join(rng.choices(["a b", "b a", "", "c", "c d é"], k=rng.randint(1, 4)))) for k in range(300)] + [(300, None)]
