@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.frames import materialize, scalar
+from basketry.functions.frames import materialize
+from basketry.operators.pair_counts import customers_in_order, placed_items
 
-# A customer's items meet all later ones in parts of this many, each in a task of its own.
-ITEMS_A_PART = 256
+# Items meet in parts of this many, every two parts in a task of their own.
+ITEMS_A_PART = 512
 
 
 def regular_items(lines: DataFrame, n: int = 20) -> DataFrame:
@@ -31,27 +32,27 @@ def next_purchases(lines: DataFrame, percent: int = 1, n: int = 10, items_a_part
     confidence times lift, rounded to nine decimals, ties by smaller id.
     """
     first = materialize(lines.groupBy("customer_id", "item_id").agg(F.min("invoice_ts").alias("ts")))
-    customers = first.agg(F.count_distinct("customer_id").alias("n"))
-    everyone = scalar(customers, "n")
-    buyers = materialize(first.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
-                         .filter(100 * F.col("buyers") >= percent * everyone))
-    owned = first.join(buyers, "item_id", "left_semi").groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(F.struct("ts", "item_id"))).alias("items"))
-    parts = owned.select("customer_id", "items", F.explode(
-        F.sequence(F.lit(1), F.size("items"), F.lit(items_a_part))).alias("at")).repartition("customer_id", "at")
-    one = parts.select("items", F.posexplode(F.slice("items", F.col("at"), items_a_part)).alias("place", "one"), "at")
-    later = F.filter(F.slice("items", F.col("at") + F.col("place") + 1, F.size("items")), lambda x: x["ts"] > F.col("one.ts"))
-    days = F.date_diff(F.to_date("next.ts"), F.to_date("one.ts"))
-    counted = (one.select("one", F.explode(later).alias("next"))
-               .groupBy(F.col("one.item_id").alias("item_id"), F.col("next.item_id").alias("next_item_id"), days.alias("days"))
-               .agg(F.count(F.lit(1)).alias("times")))
-    pairs = counted.groupBy("item_id", "next_item_id").agg(
-        F.sum("times").alias("customers"), F.percentile("days", F.lit(0.5), F.col("times")).alias("median_days"))
-    share = F.col("customers") / F.col("buyers")
-    scored = (pairs.filter(100 * F.col("customers") >= percent * everyone).join(buyers, "item_id")
-              .join(buyers.select(F.col("item_id").alias("next_item_id"), F.col("buyers").alias("others")), "next_item_id")
-              .withColumn("share", share)
-              .withColumn("score", F.round(F.col("share") / (F.col("others") / everyone) * F.col("share"), 9)))
+    everyone = first.agg(F.count_distinct("customer_id")).first()[0]
+    buyers = placed_items(first.filter("item_id is not null").groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
+                          .filter(100 * F.col("buyers") >= percent * everyone))
+    owned = materialize(first.join(buyers, "item_id").select("customer_id", "at", "ts"))
+    pairs = customers_in_order(owned, buyers, -(-percent * everyone // 100), items_a_part)
+    scored = (pairs.join(buyers, "at")
+              .join(buyers.select(F.col("at").alias("other"), F.col("item_id").alias("next_item_id"), F.col("buyers").alias("others")),
+                    "other")
+              .withColumn("share", F.col("customers") / F.col("buyers"))
+              .withColumn("score", F.round(F.col("share") / (F.col("others") / F.lit(everyone)) * F.col("share"), 9)))
     best = Window.partitionBy("item_id").orderBy(F.desc("score"), "next_item_id")
-    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
-            .select("item_id", "rank", "next_item_id", "customers", "share", "score", "median_days"))
+    kept = materialize(scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n))
+    return kept.join(_median_days(owned, kept), ["at", "other"]).select(
+        "item_id", "rank", "next_item_id", "customers", "share", "score", "median_days")
+
+
+def _median_days(owned: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows (at, other, median_days): how many days after ``at`` the customers who took up both in this order took up ``other``."""
+    one = owned.join(F.broadcast(pairs.select("at", "other")), "at")
+    then = owned.select("customer_id", F.col("at").alias("other"), F.col("ts").alias("then"))
+    days = F.date_diff(F.to_date("then"), F.to_date("ts")).alias("days")
+    times = (one.join(then, ["customer_id", "other"]).filter("ts < then").groupBy("at", "other", days)
+             .agg(F.count(F.lit(1)).alias("times")))
+    return times.groupBy("at", "other").agg(F.percentile("days", F.lit(0.5), F.col("times")).alias("median_days"))

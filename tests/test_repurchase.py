@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import evaluation, new_items, repurchase
+from basketry.operators import evaluation, new_items, pair_counts, repurchase
 
 
 def bought(spark, rows):
@@ -63,3 +63,14 @@ def test_models_are_compared_on_customers_both_serve(spark):
     assert got["x", "z", 1] == got["y", "z", 2] == (0, 0, 0, None, None) and len(got) == 6
     turned = evaluation.paired_comparison(lists.withColumn("model", F.translate("model", "xy", "yx")), truth, (1, 2))
     assert {r.k: -r.mean_diff for r in turned.filter("model_b = 'y'").collect()} == pytest.approx({1: 0.0, 2: mean})
+
+
+def test_pairs_of_one_customer_do_not_become_rows(spark):
+    """A made-up customer with 3,000 items has nine million pairs; what a block of items sends on are the pairs that many took up."""
+    items = spark.range(3000).select(F.lit(1).cast("long").alias("customer_id"), F.col("id").cast("int").alias("at"), F.col("id").alias("ts"))
+    others = spark.range(2, 5).select(F.col("id").alias("customer_id"), F.explode(F.array(F.lit(7), F.lit(2900))).alias("at"))
+    owned = items.union(others.select("customer_id", "at", F.col("at").cast("long")))
+    found = pair_counts.customers_in_order(owned, items, 2, 1024)
+    assert [tuple(r) for r in found.collect()] == [(7, 2900, 4)]
+    close = pair_counts.closest_items(owned, items.select("at", F.when(F.col("at").isin(7, 2900), 4).otherwise(1).cast("long").alias("buyers")), 1, 1024)
+    assert {(r.at, r.other): r.customers for r in close.collect()}[7, 2900] == 4 and close.count() == 3 * 3000
