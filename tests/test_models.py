@@ -33,6 +33,23 @@ def test_factor_model_beats_the_mean(spark):
     assert lo <= bounds[0] and bounds[1] <= hi
 
 
+def test_biases_of_several_shrinkages_equal_plain_means(spark):
+    rated = {(1, "a"): 5.0, (1, "b"): 2.0, (2, "a"): 9.0, (3, "b"): 1.0, (3, "c"): 4.0}
+    df = spark.createDataFrame([(u, i, r) for (u, i), r in rated.items()] + [(4, None, 7.0)],
+                               "customer_id bigint, item_id string, rating double")
+    user_b, item_b = factorization.fit_biases(df, F.lit(4.0), [1.0, 10.0], rounds=2)
+    users, items = {r.customer_id: r.b_u for r in user_b.collect()}, {r.item_id: r.b_i for r in item_b.collect()}
+    for n, reg in enumerate((1.0, 10.0)):
+        b_u, b_i = {}, dict.fromkeys("abc", 0.0)
+        for _ in range(2):
+            for side, at, other in ((b_u, 0, b_i), (b_i, 1, b_u)):
+                for key in {pair[at] for pair in rated}:
+                    left = [r - 4.0 - other[pair[1 - at]] for pair, r in rated.items() if pair[at] == key]
+                    side[key] = sum(left) / (len(left) + reg)
+        assert {u: b[n] for u, b in users.items()} == pytest.approx(b_u)
+        assert {i: b[n] for i, b in items.items()} == pytest.approx(b_i)
+
+
 def test_item2vec_keeps_groups_apart(spark):
     rng = np.random.default_rng(3)
     groups = [[f"g{g}_{i}" for i in range(10)] for g in range(4)]
