@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.functions.frames import side_by_side
 from basketry.operators import clustering, factorization, item2vec
 
 
@@ -50,6 +53,16 @@ def test_biases_of_several_shrinkages_equal_plain_means(spark):
         assert {i: b[n] for i, b in items.items()} == pytest.approx(b_i)
 
 
+def test_steps_run_side_by_side(spark):
+    met = Barrier(3)
+
+    def step(n):
+        met.wait(timeout=60)  # breaks unless all three are under way at once
+        return spark.range(n).count()
+
+    assert side_by_side(spark, [lambda n=n: step(n) for n in (3, 1, 2)]) == [3, 1, 2]
+
+
 def test_item2vec_keeps_groups_apart(spark):
     rng = np.random.default_rng(3)
     groups = [[f"g{g}_{i}" for i in range(10)] for g in range(4)]
