@@ -144,11 +144,24 @@ def test_bought_together_does_not_depend_on_batches(spark, monkeypatch, batches)
             (10, "6", "A", 1, "2011-01-04", 5.0, 2)]
     root = new_work_dir(spark, "together-test")
     source, state = os.path.join(root, "source"), os.path.join(root, "state")
-    plain = bought_together.SumTable
+    plain, merged = bought_together.SumTable, bought_together.MergedTable
     monkeypatch.setattr(bought_together, "SumTable", lambda *args: plain(*args, merge_every=2))
+    monkeypatch.setattr(bought_together, "MergedTable", lambda *args: merged(*args, merge_every=2))
     for part in np.array_split(np.arange(len(rows)), batches):
         lines(spark, [rows[i] for i in part]).coalesce(1).write.mode("append").parquet(source)
         bought_together.start(spark, source, state).awaitTermination()
     got = {tuple(r) for r in bought_together.bought_together_table(spark, state, 2).collect()}
     assert got == {("A", 1, "B", 2, 2 / 3), ("A", 2, "C", 1, 1 / 3), ("B", 1, "A", 2, 1.0), ("B", 2, "C", 1, 0.5),
                    ("C", 1, "A", 1, 1.0), ("C", 2, "B", 1, 1.0)}
+
+
+def test_a_batch_of_pairs_may_run_again(spark, tmp_path):
+    """Made-up lines: the second batch adds an item to invoice 1 and runs twice."""
+    counter = bought_together.PairCounter(spark, str(tmp_path))
+    first = lines(spark, [(1, "1", "A", 1, "2011-01-01", 5.0, 1), (2, "1", "B", 1, "2011-01-01", 5.0, 1)])
+    second = lines(spark, [(3, "1", "C", 1, "2011-01-01", 5.0, 1), (4, "1", "A", 1, "2011-01-01", 5.0, 1)])
+    for number, batch in ((0, first), (1, second), (1, second)):
+        counter(batch, number)
+    assert {tuple(r) for r in counter.counts.table().collect()} == {
+        (a, b, 1) for a, b in ("AA", "AB", "AC", "BB", "BC", "CC")}
+    assert {r.invoice_id: sorted(r["items"]) for r in counter.invoices.table().collect()} == {"1": ["A", "B", "C"]}
