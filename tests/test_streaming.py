@@ -14,6 +14,7 @@ from basketry.schema import INVOICE_LINES
 from basketry.session import new_work_dir
 from basketry.sources import sheets
 from basketry.streaming import lines as stream
+from basketry.streaming import store
 from basketry.streaming.interactions import InteractionUpserter
 
 
@@ -182,3 +183,18 @@ def test_of_two_copies_in_a_batch_the_first_loaded_counts(spark, tmp_path):
     job(spark.createDataFrame([late, early], INVOICE_LINES), 0)
     assert [(r.item_id, r.units) for r in stream.daily_item_sales_table(spark, str(tmp_path)).collect()] == [("A", 2)]
     assert stream.late_lines_table(spark, str(tmp_path)) is None
+
+
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_only_lines_that_may_be_repeats_are_compared_by_content(spark, tmp_path, monkeypatch, broadcast):
+    compared = []
+    plain = store.first_arrivals
+    monkeypatch.setattr(store, "first_arrivals", lambda lines: compared.append(lines.count()) or plain(lines))
+    monkeypatch.setattr(store, "BROADCAST_KEYS", broadcast)
+    kept = store.CleanLineStore(spark, str(tmp_path))
+    # Made-up lines: the second batch brings a stored line again, and a new one twice.
+    batches = [WAVES[0], [WAVES[2][0], WAVES[2][1], (9, *WAVES[2][1][1:]), WAVES[2][2]]]
+    for number, rows in enumerate(batches):
+        kept.add(spark.createDataFrame(rows, INVOICE_LINES), number)
+    assert compared == [0, 3]
+    assert sorted(r.line_no for r in kept.table().collect()) == [1, 2, 7, 8]
