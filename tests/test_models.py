@@ -120,3 +120,19 @@ def test_pca_matches_numpy(blobs):
     share = s ** 2 / (s ** 2).sum()
     assert out["explained_1"].iloc[0] == pytest.approx(share[0], rel=1e-4)
     assert abs(np.corrcoef(out["x"], out["y"])[0, 1]) < 1e-6
+
+
+def test_item_vectors_read_their_sequences_once(spark):
+    """Made-up invoices of the same three items."""
+    read = spark.sparkContext.accumulator(0)
+    schema = "invoice_id string, items array<string>"
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    sequences = spark.createDataFrame([(str(n), ["A", "B", "C"]) for n in range(6)], schema).mapInArrow(count, schema)
+    vectors = item2vec.train_item2vec(sequences, vector_size=4, epochs=1, num_partitions=1)
+    assert {r.item_id: r.freq for r in vectors.collect()} == {"A": 6, "B": 6, "C": 6}
+    assert read.value == 6
